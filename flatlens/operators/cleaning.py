@@ -255,7 +255,7 @@ def finish_listings(df: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE) ->
             "district": T.normalize_district("district_raw", prof.districts),
         }
     )
-    df = impute_median(df, "rooms")
+    df = impute_median(df, "rooms").withColumn("address_raw", F.col("address"))
     return fill_constants(df)
 
 

@@ -59,6 +59,7 @@ STORED_EXTRA = (
     "floor_info",
     "detail_fetched",
     "district_raw",
+    "address_raw",
     "rooms_imputed",
     "by_rules",
     "p01",

@@ -52,14 +52,6 @@ PAIR_TYPE = T.ArrayType(
         ]
     )
 )
-DETAIL_SCHEMA = T.StructType(
-    [
-        T.StructField("attempt_id", T.LongType()),
-        T.StructField("listing_url", T.StringType()),
-        T.StructField("pairs", PAIR_TYPE),
-        T.StructField("owners", T.ArrayType(T.StringType())),
-    ]
-)
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
@@ -127,33 +119,34 @@ _PAIR_ARROW = pa.list_(
 )
 
 
-def _detail_batches(batches):
-    arrow_schema = pa.schema(
-        [("attempt_id", pa.int64()), ("listing_url", pa.string()), ("pairs", _PAIR_ARROW),
-         ("owners", pa.list_(pa.string()))]
-    )
-    for batch in batches:
-        ids = batch.column("attempt_id").to_pylist()
-        urls = batch.column("listing_url").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        pairs_col, owners_col = [], []
-        for html in htmls:
-            doc = html_dom.parse(html)
-            pairs = html_dom.detail_pairs(doc)
-            for i, p in enumerate(pairs, start=1):
-                p["pos"] = i
-            pairs_col.append(pairs)
-            owners_col.append(html_dom.owner_texts(doc))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(urls, pa.string()),
-             pa.array(pairs_col, _PAIR_ARROW), pa.array(owners_col, pa.list_(pa.string()))],
-            schema=arrow_schema,
-        )
-
-
-def extract_detail_parts(attempts: DataFrame) -> DataFrame:
-    """(attempt_id, listing_url, pairs, owners) of detail pages (columns attempt_id, listing_url, html)."""
-    src = spread_for_parsing(
-        attempts.select(F.col("attempt_id").cast("long"), "listing_url", "html")
+def _detail_batches(keep: list[str]):
+    def run(batches):
+        for batch in batches:
+            htmls = batch.column("html").to_pylist()
+            pairs_col, owners_col = [], []
+            for html in htmls:
+                doc = html_dom.parse(html)
+                pairs = html_dom.detail_pairs(doc)
+                for i, p in enumerate(pairs, start=1):
+                    p["pos"] = i
+                pairs_col.append(pairs)
+                owners_col.append(html_dom.owner_texts(doc))
+            arrays = [batch.column(k) for k in keep]
+            arrays += [pa.array(pairs_col, _PAIR_ARROW), pa.array(owners_col, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["pairs", "owners"])
+
+    return run
+
+
+def extract_detail_parts(attempts: DataFrame, keep=("attempt_id", "listing_url")) -> DataFrame:
+    """Fact pairs and owner texts of detail pages, next to the ``keep`` columns unchanged.
+
+    ``attempts`` needs the ``keep`` columns and ``html``; a NULL page gives empty arrays.
+    """
+    keep = list(keep)
+    src = spread_for_parsing(attempts.select(*keep, "html"))
+    schema = T.StructType(
+        [src.schema[k] for k in keep]
+        + [T.StructField("pairs", PAIR_TYPE), T.StructField("owners", T.ArrayType(T.StringType()))]
     )
-    return src.mapInArrow(_detail_batches, DETAIL_SCHEMA)
+    return src.mapInArrow(_detail_batches(keep), schema)

@@ -146,5 +146,349 @@ CLEAN_LISTINGS_SQL = f"SELECT {_CLEAN_OUT} FROM ({CLEANED_LISTINGS_SQL})"
 
 
 def over_cleaned(select: str) -> str:
-    """Wrap a SELECT that reads a relation named ``cleaned``."""
+    """Wrap a SELECT (or WITH ... SELECT) that reads a relation named ``cleaned``."""
+    if select.lstrip().upper().startswith("WITH "):
+        return f"WITH cleaned AS ({CLEANED_LISTINGS_SQL}), {select.lstrip()[5:]}"
     return f"WITH cleaned AS ({CLEANED_LISTINGS_SQL}) {select}"
+
+
+# ------------------------------------------------------------ raw-row statements
+
+COERCE_BOOLEAN_SQL = (
+    f"SELECT row_no, {flag_sql('is_newbuild')} AS is_newbuild, "
+    f"{flag_sql('detail_fetched')} AS detail_fetched FROM listing_rows"
+)
+COERCE_NUMERIC_SQL = (
+    f"SELECT row_no, {whole_long_sql('price_kzt')} AS price_kzt, {decimal_sql('area_m2')} AS area_m2, "
+    f"{whole_int_sql('rooms')} AS rooms FROM listing_rows"
+)
+NULL_OUT_OF_RANGE_SQL = (
+    f"SELECT row_no, CASE WHEN {whole_int_sql('build_year')} BETWEEN 1900 AND 2031 "
+    f"THEN {whole_int_sql('build_year')} END AS build_year, "
+    f"CASE WHEN {decimal_sql('ceiling_height')} BETWEEN 1.5 AND 6.0 "
+    f"THEN {decimal_sql('ceiling_height')} END AS ceiling_height FROM listing_rows"
+)
+NORMALIZE_TEXT_NULLS_SQL = "SELECT row_no, " + ", ".join(
+    f"{text_null_sql(c)} AS {c}" for c in ("residential_complex", "house_type", "bathroom", "developer")
+) + " FROM listing_rows"
+NORMALIZE_DISTRICT_SQL = f"SELECT row_no, {district_sql('district')} AS district FROM listing_rows"
+FILL_CONSTANTS_SQL = (
+    "SELECT row_no, coalesce(address, 'Неизвестный') AS address, "
+    "coalesce(description_snippet, '') AS description_snippet FROM listing_rows"
+)
+_CUR, _TOT = floors_sql("floor_info")
+PARSE_FLOOR_INFO_SQL = (
+    f"SELECT 'listing' AS source, row_no, {_CUR} AS current_floor, {_TOT} AS total_floors FROM listing_rows "
+    f"UNION ALL SELECT 'legacy', row_no, {_CUR}, {_TOT} FROM legacy_rows"
+)
+DROP_MISSING_REQUIRED_SQL = (
+    f"SELECT row_no, price_kzt, area_m2 FROM ({COERCE_NUMERIC_SQL}) "
+    "WHERE price_kzt IS NOT NULL AND area_m2 IS NOT NULL"
+)
+DEDUP_BY_URL_SQL = (
+    f"SELECT p.row_no, l.listing_url FROM ({DROP_MISSING_REQUIRED_SQL}) p JOIN listing_rows l USING (row_no) "
+    "QUALIFY row_number() OVER (PARTITION BY l.listing_url ORDER BY p.row_no) = 1"
+)
+DEDUP_BY_CONTENT_SQL = (
+    f"SELECT u.row_no, p.price_kzt, p.area_m2, l.address FROM ({DEDUP_BY_URL_SQL}) u "
+    f"JOIN ({DROP_MISSING_REQUIRED_SQL}) p USING (row_no) JOIN listing_rows l USING (row_no) "
+    "QUALIFY row_number() OVER (PARTITION BY p.price_kzt, p.area_m2, l.address ORDER BY u.row_no) = 1"
+)
+FILTER_HARD_OUTLIERS_SQL = (
+    f"SELECT row_no, price_kzt, area_m2 FROM ({DEDUP_BY_CONTENT_SQL}) "
+    "WHERE area_m2 >= 10 AND price_kzt > 0 AND price_kzt <= 1000000000"
+)
+TRIM_PERCENTILES_SQL = over_cleaned("SELECT row_no, price_kzt, p01, p99 FROM cleaned")
+IMPUTE_MEDIAN_SQL = over_cleaned("SELECT row_no, rooms, rooms_imputed AS imputed FROM cleaned")
+PRICE_PER_M2_SQL = over_cleaned("SELECT row_no, price_per_m2 FROM cleaned")
+CAP_LISTINGS_SQL = (
+    "SELECT row_no, listing_id, listing_url, price_kzt FROM listing_rows ORDER BY row_no LIMIT 2000"
+)
+_FUNNEL_COUNTS = f"""
+SELECT 0 AS ordinal, 'load' AS stage, (SELECT count(*) FROM listing_rows) AS rows_left
+UNION ALL SELECT 1, 'required', (SELECT count(*) FROM ({DROP_MISSING_REQUIRED_SQL}))
+UNION ALL SELECT 2, 'dedup', (SELECT count(*) FROM ({DEDUP_BY_CONTENT_SQL}))
+UNION ALL SELECT 3, 'hard_outliers', (SELECT count(*) FROM ({FILTER_HARD_OUTLIERS_SQL}))
+UNION ALL SELECT 4, 'percentiles', (SELECT count(*) FROM ({CLEANED_LISTINGS_SQL}))
+"""
+CLEANING_FUNNEL_SQL = f"""
+WITH f AS ({_FUNNEL_COUNTS}),
+g AS (SELECT *, lag(rows_left) OVER (ORDER BY ordinal) AS prev,
+             first_value(rows_left) OVER (ORDER BY ordinal) AS first_rows FROM f)
+SELECT CAST(ordinal AS INTEGER) AS ordinal, stage, CAST(rows_left AS BIGINT) AS rows_left,
+  CAST(coalesce(prev - rows_left, 0) AS BIGINT) AS removed,
+  CASE WHEN prev IS NULL OR prev = 0 THEN 0.0 ELSE 100.0 * (prev - rows_left) / prev END AS removed_pct,
+  first_rows < 500 AS small_input
+FROM g
+"""
+CLEANING_REJECTS_SQL = f"""
+SELECT l.row_no, l.listing_url,
+  CASE WHEN r.row_no IS NULL THEN 'missing_required'
+       WHEN u.row_no IS NULL THEN 'duplicate_url'
+       WHEN c.row_no IS NULL THEN 'duplicate_content'
+       WHEN h.row_no IS NULL THEN 'hard_outlier'
+       ELSE 'price_tail' END AS reason
+FROM listing_rows l
+LEFT JOIN ({DROP_MISSING_REQUIRED_SQL}) r USING (row_no)
+LEFT JOIN ({DEDUP_BY_URL_SQL}) u USING (row_no)
+LEFT JOIN ({DEDUP_BY_CONTENT_SQL}) c USING (row_no)
+LEFT JOIN ({FILTER_HARD_OUTLIERS_SQL}) h USING (row_no)
+WHERE l.row_no NOT IN (SELECT row_no FROM ({CLEANED_LISTINGS_SQL}))
+"""
+_MISSING_TOKENS = "('', 'nan', 'NaN', 'NA', 'None')"
+_RAW_TEXT_COLUMNS = (
+    "source_file", "listing_id", "is_newbuild", "title", "price_kzt", "district", "address",
+    "floor_info", "area_m2", "rooms", "build_year", "residential_complex", "house_type",
+    "ceiling_height", "bathroom", "developer", "description_snippet", "listing_url",
+    "detail_fetched",
+)
+COMPLETENESS_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST(count(*) - count_if({c} IS NULL OR {strip_sql(c)} IN {_MISSING_TOKENS}) AS BIGINT) AS filled, "
+    f"CAST(count_if({c} IS NULL OR {strip_sql(c)} IN {_MISSING_TOKENS}) AS BIGINT) AS missing, "
+    f"CASE WHEN count(*) > 0 THEN 100.0 * count_if({c} IS NULL OR {strip_sql(c)} IN {_MISSING_TOKENS}) / count(*) ELSE 0.0 END AS missing_pct "
+    f"FROM listing_rows"
+    for c in _RAW_TEXT_COLUMNS
+)
+PENDING_DETAILS_SQL = (
+    f"SELECT row_no, listing_url FROM listing_rows WHERE NOT {flag_sql('detail_fetched')} "
+    "AND listing_url NOT IN (SELECT listing_url FROM detail_attempts WHERE listing_url IS NOT NULL)"
+)
+DETAIL_FETCH_OUTCOMES_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM detail_attempts ORDER BY attempt_id),
+s AS (SELECT *, coalesce(http_status = 200 AND html IS NOT NULL, false) AS ok FROM a)
+SELECT listing_url, CAST(count(*) AS BIGINT) AS attempts, CAST(count_if(NOT ok) AS BIGINT) AS failures,
+  CAST(min(CASE WHEN ok THEN attempt_no END) AS INTEGER) AS first_success_attempt_no,
+  min(CASE WHEN ok THEN attempt_no END) IS NOT NULL AS succeeded,
+  CAST(arg_max({'s': http_status, 'e': error}, (fetched_at, attempt_id)).s AS INTEGER) AS last_status,
+  arg_max({'s': http_status, 'e': error}, (fetched_at, attempt_id)).e AS last_error,
+  min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM s GROUP BY listing_url
+"""
+
+# ------------------------------------------------------------ cleaned-table statements
+
+MARKET_SEGMENT_SQL = over_cleaned(
+    "SELECT row_no, CASE WHEN is_newbuild THEN 'Новостройка' ELSE 'Вторичка' END AS market_segment, "
+    "CAST(CASE WHEN is_newbuild THEN 1 ELSE 0 END AS INTEGER) AS segment_code FROM cleaned"
+)
+BUILD_YEAR_BUCKET_SQL = over_cleaned(
+    "SELECT row_no, CASE WHEN build_year IS NULL THEN 'Не указан' WHEN build_year >= 2024 THEN '2024 и новее' "
+    "WHEN build_year >= 2020 THEN '2020–2023' WHEN build_year >= 2016 THEN '2016–2019' "
+    "WHEN build_year >= 2010 THEN '2010–2015' WHEN build_year >= 2000 THEN '2000–2009' "
+    "ELSE 'до 2000' END AS build_year_bucket FROM cleaned"
+)
+_FLOOR_LEVEL = (
+    "CASE WHEN current_floor IS NULL THEN NULL WHEN current_floor = 1 THEN 'First' "
+    "WHEN total_floors IS NOT NULL AND current_floor = total_floors THEN 'Last' ELSE 'Middle' END"
+)
+_BUILDING_TYPE = (
+    "CASE WHEN total_floors <= 5 THEN 'Khrushchevka (≤5 floors)' WHEN total_floors <= 11 "
+    "THEN 'Mid-rise (6-11 floors)' WHEN total_floors >= 12 THEN 'Modern High-rise (12+ floors)' END"
+)
+FLOOR_LEVEL_SQL = over_cleaned(f"SELECT row_no, {_FLOOR_LEVEL} AS floor_level FROM cleaned")
+BUILDING_TYPE_SQL = over_cleaned(f"SELECT row_no, {_BUILDING_TYPE} AS building_type FROM cleaned")
+_ROOMS_LABEL = "CASE WHEN rooms IS NULL THEN NULL WHEN rooms = 0 THEN 'Студия' ELSE CAST(rooms AS VARCHAR) || ' комн.' END"
+_ROOMS_CAT = (
+    "CASE WHEN rooms IS NULL THEN NULL WHEN least(greatest(rooms, 0), 6) = 0 THEN 'Студия' "
+    "WHEN least(greatest(rooms, 0), 6) = 6 THEN '6+ комн.' "
+    "ELSE CAST(least(greatest(rooms, 0), 6) AS VARCHAR) || ' комн.' END"
+)
+ROOM_CATEGORIES_SQL = over_cleaned(
+    f"SELECT row_no, {_ROOMS_LABEL} AS rooms_label, {_ROOMS_CAT} AS rooms_cat FROM cleaned"
+)
+FLOOR_RATIO_SQL = over_cleaned(
+    "SELECT row_no, CASE WHEN current_floor IS NOT NULL AND total_floors IS NOT NULL AND total_floors > 0 "
+    "THEN current_floor::DOUBLE / total_floors END AS floor_ratio FROM cleaned"
+)
+HAS_COMPLEX_SQL = over_cleaned(
+    f"SELECT row_no, residential_complex IS NOT NULL AND {strip_sql('residential_complex')} <> '' "
+    "AS has_complex FROM cleaned"
+)
+_MICRO = strip_sql("split_part(address, ',', 1)")
+EXTRACT_MICRODISTRICT_SQL = over_cleaned(f"SELECT row_no, {_MICRO} AS microdistrict FROM cleaned")
+DISTRICT_CODE_SQL = over_cleaned(
+    "SELECT row_no, district, CAST(dense_rank() OVER (ORDER BY district COLLATE \"binary\") - 1 AS INTEGER) "
+    "AS district_code FROM cleaned"
+)
+
+
+def _quantile_bins(column: str, labels: tuple, out: str) -> str:
+    k = len(labels)
+    qs = ", ".join(str(i / k) for i in range(k + 1))
+    cases = " ".join(
+        f"WHEN {column} <= e[{i + 2}] THEN '{lab}'" for i, lab in enumerate(labels)
+    )
+    return over_cleaned(
+        f"SELECT row_no, CASE WHEN len(list_distinct(e)) = {k + 1} THEN CASE {cases} END END AS {out} "
+        f"FROM cleaned, (SELECT quantile_cont({column}, [{qs}]) AS e FROM cleaned)"
+    )
+
+
+PRICE_TIER_SQL = _quantile_bins(
+    "price_per_m2", ("Недорогой сегмент", "Средний сегмент", "Премиум сегмент"), "price_tier"
+)
+AREA_BAND_SQL = _quantile_bins(
+    "area_m2", ("Маленькая", "Ниже средней", "Выше средней", "Большая"), "area_band"
+)
+
+
+def _collapse(column: str, out: str, min_count: int, share: float, rare: str, protect: bool) -> str:
+    v = f"coalesce({column}, 'Не указано')"
+    keep = "c.n >= greatest(" + str(min_count) + f", floor((SELECT count(*) FROM cleaned) * {share}))"
+    if protect:
+        keep = f"({keep} OR v = 'Не указано')"
+    return over_cleaned(
+        f"SELECT row_no, CASE WHEN {keep} THEN v ELSE '{rare}' END AS {out} FROM "
+        f"(SELECT row_no, {v} AS v FROM cleaned) JOIN (SELECT {v} AS v, count(*) AS n FROM cleaned GROUP BY 1) c USING (v)"
+    )
+
+
+COLLAPSE_RARE_HOUSE_TYPE_SQL = _collapse("house_type", "house_type_group", 8, 0.01,
+                                         "Прочее / редкий тип", False)
+COLLAPSE_RARE_BATHROOM_SQL = _collapse("bathroom", "bathroom_group", 10, 0.015, "Прочее", True)
+
+KEEP_TOP_CATEGORIES_SQL = over_cleaned(
+    "SELECT row_no, district, district_rows, district_rank FROM cleaned JOIN ("
+    "SELECT district, count(*) AS district_rows, CAST(row_number() OVER (ORDER BY count(*) DESC, "
+    "district COLLATE \"binary\") AS INTEGER) AS district_rank FROM cleaned WHERE district IS NOT NULL "
+    "GROUP BY district QUALIFY district_rank <= 8) USING (district)"
+)
+Q1_DISTRICT_PRICES_SQL = over_cleaned(
+    "SELECT district, round_even(avg(price_per_m2), 0) AS avg_price_per_m2, "
+    "round_even(median(price_per_m2), 0) AS median_price_per_m2, count(price_per_m2) AS listings, "
+    "CAST(row_number() OVER (ORDER BY avg(price_per_m2) DESC, district COLLATE \"binary\") AS INTEGER) AS position "
+    "FROM cleaned WHERE district IS NOT NULL GROUP BY district"
+)
+Q2_ROOM_PRICES_SQL = over_cleaned(
+    "SELECT rooms, round_even(avg(price_per_m2), 0) AS avg_price_per_m2, count(price_per_m2) AS listings "
+    "FROM cleaned WHERE rooms IS NOT NULL GROUP BY rooms"
+)
+Q2_ROOMS_PEARSON_SQL = over_cleaned(
+    "SELECT CASE WHEN regr_count(price_per_m2, rooms) >= 2 AND regr_sxx(price_per_m2, rooms) > 0 "
+    "AND regr_syy(price_per_m2, rooms) > 0 THEN round_even(regr_sxy(price_per_m2, rooms) / "
+    "sqrt(regr_sxx(price_per_m2, rooms) * regr_syy(price_per_m2, rooms)), 4) END AS pearson, "
+    "CAST(count_if(rooms IS NOT NULL AND price_per_m2 IS NOT NULL) AS BIGINT) AS pairs FROM cleaned"
+)
+Q2_ROOMS_SPEARMAN_SQL = over_cleaned(
+    "SELECT CASE WHEN count(*) >= 2 AND var_pop(rx) > 0 AND var_pop(ry) > 0 "
+    "THEN round_even(corr(rx, ry), 4) END AS spearman, CAST(count(*) AS BIGINT) AS pairs FROM ("
+    "SELECT rank() OVER (ORDER BY rooms) + (count(*) OVER (PARTITION BY rooms) - 1) / 2.0 AS rx, "
+    "rank() OVER (ORDER BY price_per_m2) + (count(*) OVER (PARTITION BY price_per_m2) - 1) / 2.0 AS ry "
+    "FROM cleaned WHERE rooms IS NOT NULL AND price_per_m2 IS NOT NULL)"
+)
+Q3_FLOOR_LEVEL_PRICES_SQL = over_cleaned(
+    f"SELECT {_FLOOR_LEVEL} AS floor_level, round_even(avg(price_kzt), 0) AS avg_price_kzt, "
+    "round_even(median(price_kzt), 0) AS median_price_kzt, count(price_kzt) AS listings "
+    "FROM cleaned WHERE current_floor IS NOT NULL GROUP BY 1"
+)
+Q4_BUILDING_TYPE_PRICES_SQL = over_cleaned(
+    f"SELECT {_BUILDING_TYPE} AS building_type, round_even(avg(price_kzt), 0) AS price_kzt_mean, "
+    "round_even(median(price_kzt), 0) AS price_kzt_median, count(price_kzt) AS price_kzt_count, "
+    "round_even(avg(price_per_m2), 0) AS price_per_m2_mean, round_even(median(price_per_m2), 0) "
+    "AS price_per_m2_median, count(price_per_m2) AS price_per_m2_count FROM cleaned "
+    "WHERE total_floors IS NOT NULL GROUP BY 1"
+)
+Q5_TOP_MICRODISTRICTS_SQL = over_cleaned(
+    f"SELECT CAST(row_number() OVER (ORDER BY a DESC, microdistrict COLLATE \"binary\") AS INTEGER) AS position, "
+    "microdistrict, round_even(a, 0) AS avg_price_per_m2, listings FROM ("
+    f"SELECT {_MICRO} AS microdistrict, avg(price_per_m2) AS a, count(price_per_m2) AS listings "
+    "FROM cleaned GROUP BY 1 HAVING count(price_per_m2) >= 3) QUALIFY position <= 10"
+)
+Q6_BUILD_YEAR_PRICES_SQL = over_cleaned(
+    "SELECT build_year, round_even(median(price_per_m2), 0) AS median_price_per_m2, "
+    "round_even(avg(price_per_m2), 0) AS avg_price_per_m2, count(price_per_m2) AS listings "
+    "FROM cleaned WHERE build_year IS NOT NULL GROUP BY build_year HAVING count(price_per_m2) >= 3"
+)
+
+
+def _top_complexes(order: str, cols: str) -> str:
+    return over_cleaned(
+        f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position, {cols} FROM ("
+        "SELECT residential_complex, count(listing_id) AS n, median(price_per_m2) AS m FROM cleaned "
+        "WHERE residential_complex IS NOT NULL GROUP BY 1 HAVING count(listing_id) >= 5) "
+        "QUALIFY position <= 15"
+    )
+
+
+TOP_COMPLEXES_BY_PRICE_SQL = _top_complexes(
+    "m DESC, residential_complex COLLATE \"binary\"", "residential_complex, m AS median_m2, n"
+)
+TOP_COMPLEXES_BY_VOLUME_SQL = _top_complexes(
+    "n DESC, residential_complex COLLATE \"binary\"", "residential_complex, n, m AS med"
+)
+SEGMENT_MEANS_SQL = over_cleaned(
+    "SELECT d.s AS market_segment, coalesce(g.mp, 0.0) AS mean_price, coalesce(g.mm, 0.0) AS mean_price_per_m2, "
+    "CAST(coalesce(g.n, 0) AS BIGINT) AS listings FROM (VALUES ('Новостройка'), ('Вторичка')) d(s) LEFT JOIN ("
+    "SELECT CASE WHEN is_newbuild THEN 'Новостройка' ELSE 'Вторичка' END AS s, avg(price_kzt) AS mp, "
+    "avg(price_per_m2) AS mm, count(*) AS n FROM cleaned GROUP BY 1) g USING (s)"
+)
+SEGMENT_PREMIUM_SQL = over_cleaned(
+    "SELECT nm AS new_median, sm AS secondary_median, CASE WHEN sm > 0 THEN (nm - sm) / sm * 100.0 END "
+    "AS premium_pct, 100.0 * nn / n AS new_share_pct, 100.0 * ns / n AS secondary_share_pct FROM ("
+    "SELECT median(price_per_m2) FILTER (WHERE is_newbuild) AS nm, "
+    "median(price_per_m2) FILTER (WHERE NOT is_newbuild) AS sm, count_if(is_newbuild) AS nn, "
+    "count_if(NOT is_newbuild) AS ns, count(*) AS n FROM cleaned) WHERE nn > 0 AND ns > 0"
+)
+CATEGORY_SHARES_SQL = over_cleaned(
+    "SELECT value, listings, 100.0 * listings / sum(listings) OVER () AS share_pct, "
+    "CAST(row_number() OVER (ORDER BY listings DESC, value COLLATE \"binary\") AS INTEGER) AS position FROM ("
+    "SELECT CASE WHEN is_newbuild THEN 'Новостройка' ELSE 'Вторичка' END AS value, count(*) AS listings "
+    "FROM cleaned GROUP BY 1)"
+)
+CROSSTAB_DISTRICT_SEGMENT_SQL = over_cleaned(
+    "SELECT district, CAST(count_if(is_newbuild) AS BIGINT) AS new_builds, "
+    "CAST(count_if(NOT is_newbuild) AS BIGINT) AS secondary FROM cleaned WHERE district IN ("
+    "SELECT district FROM cleaned WHERE district IS NOT NULL GROUP BY district "
+    "ORDER BY count(*) DESC, district COLLATE \"binary\" LIMIT 8) GROUP BY district"
+)
+PIVOT_MEDIAN_PRICE_SQL = over_cleaned(
+    "SELECT district, rooms, median(price_per_m2) AS median_price_per_m2 FROM cleaned "
+    "WHERE rooms IS NOT NULL AND district IS NOT NULL GROUP BY district, rooms"
+)
+HIERARCHY_COUNTS_SQL = over_cleaned(
+    f"WITH b AS (SELECT district, CASE WHEN is_newbuild THEN 'Новостройка' ELSE 'Вторичка' END AS market_segment, "
+    f"{_ROOMS_CAT} AS rooms_cat FROM cleaned WHERE district IS NOT NULL AND rooms IS NOT NULL) "
+    "SELECT 1 AS level, district, NULL::VARCHAR AS market_segment, NULL::VARCHAR AS rooms_cat, count(*) AS listings FROM b GROUP BY 2 "
+    "UNION ALL SELECT 2, district, market_segment, NULL, count(*) FROM b GROUP BY 2, 3 "
+    "UNION ALL SELECT 3, district, market_segment, rooms_cat, count(*) FROM b GROUP BY 2, 3, 4"
+)
+CATEGORY_PATHS_SQL = over_cleaned(
+    "SELECT district, CASE WHEN is_newbuild THEN 'Новостройка' ELSE 'Вторичка' END AS market_segment, "
+    "CAST(least(greatest(rooms, 0), 5) AS VARCHAR) || ' к.' AS rooms_class, "
+    "CASE WHEN total_floors <= 5 THEN '≤5 эт. (хрущёвка)' WHEN total_floors <= 11 THEN '6–11 эт.' "
+    "WHEN total_floors >= 12 THEN '≥12 эт. (высотка)' ELSE 'неизвестно' END AS building_class, "
+    "count(*) AS listings, avg(price_per_m2) AS avg_price_per_m2 FROM cleaned WHERE rooms IS NOT NULL "
+    "GROUP BY 1, 2, 3, 4"
+)
+HISTOGRAM_BUILD_YEAR_SQL = over_cleaned(
+    "WITH s AS (SELECT CASE WHEN is_newbuild THEN 'Новостройка' ELSE 'Вторичка' END AS market_segment, build_year "
+    "FROM cleaned WHERE build_year IS NOT NULL), "
+    "y AS (SELECT unnest(range(min(build_year), max(build_year) + 1)) AS build_year FROM s), "
+    "n AS (SELECT market_segment, count(*) AS total FROM s GROUP BY 1), "
+    "c AS (SELECT market_segment, build_year, count(*) AS k FROM s GROUP BY 1, 2) "
+    "SELECT n.market_segment, CAST(y.build_year AS INTEGER) AS build_year, CAST(coalesce(c.k, 0) AS BIGINT) AS listings, "
+    "coalesce(c.k, 0) / n.total AS density FROM y CROSS JOIN n LEFT JOIN c "
+    "ON c.market_segment = n.market_segment AND c.build_year = y.build_year"
+)
+_NUMERIC = ("price_kzt", "price_per_m2", "area_m2", "rooms", "current_floor", "total_floors",
+            "build_year", "ceiling_height")
+
+
+def _corr_sql(x: str, y: str) -> str:
+    return (
+        f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+        f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END"
+    )
+
+
+CORRELATION_PAIRWISE_SQL = over_cleaned(" UNION ALL ".join(
+    f"SELECT '{a}' AS x, '{b}' AS y, round_even({_corr_sql(a + '::DOUBLE', b + '::DOUBLE')}, 3) AS r FROM cleaned"
+    for a in _NUMERIC for b in _NUMERIC
+))
+DESCRIBE_NUMERIC_SQL = over_cleaned(" UNION ALL ".join(
+    f"SELECT '{c}' AS stat_column, count({c}) AS count, round_even(avg({c}::DOUBLE), 2) AS mean, "
+    f"round_even(stddev_samp({c}::DOUBLE), 2) AS std, round_even(min({c})::DOUBLE, 2) AS min, "
+    f"round_even(quantile_cont({c}::DOUBLE, 0.25), 2) AS p25, round_even(quantile_cont({c}::DOUBLE, 0.5), 2) AS p50, "
+    f"round_even(quantile_cont({c}::DOUBLE, 0.75), 2) AS p75, round_even(max({c})::DOUBLE, 2) AS max FROM cleaned"
+    for c in _NUMERIC
+))

@@ -4,11 +4,16 @@ A crawl has two passes over numbered result pages: the new-build pass, whose car
 new builds, and the catalogue pass, whose cards become listings. Pages may be fetched
 twice, fail, or be empty; :func:`select_crawl_pages` decides per pass which fetches count,
 as a crawler walking the pages in order would have.
+
+All operators take ``items``, the parsed page table of
+:func:`flatlens.sources.pages.extract_page_items` (cards of catalogue pages, ids of
+new-build pages), so each page is parsed once however many questions are asked of it.
+Windows are partitioned by (crawl, pass): a pass holds at most the pages one crawl fetched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens import profile as P
@@ -18,10 +23,16 @@ MAX_PAGES = 10_000
 PASS_KEYS = ["crawl_id", "newbuild_only"]
 
 
-def is_failed() -> F.Column:
+def is_failed() -> Column:
     return (F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("html").isNull()
 
 
+def page_items(result_pages: DataFrame, origin: str = P.SITE_ORIGIN) -> DataFrame:
+    """Parse every successful fetch once (see :func:`PG.extract_page_items`)."""
+    ok = result_pages.where(~is_failed())
+    return PG.extract_page_items(ok, origin)
+
+
 def latest_fetches(result_pages: DataFrame) -> DataFrame:
     """One fetch per (crawl, pass, page_no): the latest fetched_at, then the highest page_id."""
     order = F.struct("fetched_at", "page_id")
@@ -30,33 +41,19 @@ def latest_fetches(result_pages: DataFrame) -> DataFrame:
     )
 
 
-def page_card_counts(result_pages: DataFrame, page_ids: DataFrame,
-                     origin: str = P.SITE_ORIGIN) -> DataFrame:
-    """(page_id, cards): listing cards on catalogue pages, id cards on new-build pages.
-
-    Only the given successful pages are parsed.
-    """
-    chosen = result_pages.join(page_ids.select("page_id"), "page_id", "left_semi").where(~is_failed())
-    catalogue = PG.extract_cards(chosen.where(~F.col("newbuild_only")), origin)
-    newbuild = PG.extract_card_ids(chosen.where(F.col("newbuild_only")))
-    counts = catalogue.groupBy("page_id").agg(F.count(F.lit(1)).alias("cards")).unionByName(
-        newbuild.groupBy("page_id").agg(F.count(F.lit(1)).alias("cards"))
-    )
-    return counts
-
-
-def select_crawl_pages(result_pages: DataFrame, crawls: DataFrame,
-                       origin: str = P.SITE_ORIGIN) -> DataFrame:
+def select_crawl_pages(result_pages: DataFrame, crawls: DataFrame, items: DataFrame) -> DataFrame:
     """Per (crawl, pass), the pages that count, walking page_no upward from 1.
 
     A failed page or a missing page number ends the pass. With a fixed page limit, pages
     beyond it are out and empty pages are skipped; without one, the first empty page ends
     the pass and at most 10,000 pages count.
     """
-    chosen = latest_fetches(result_pages).join(
-        result_pages.select("page_id", "http_status", "html"), "page_id"
-    ).select(*PASS_KEYS, "page_no", "page_id", is_failed().alias("_failed"))
-    counts = page_card_counts(result_pages, chosen)
+    meta = result_pages.select("page_id", "http_status", F.col("html").isNull().alias("_no_html"))
+    chosen = latest_fetches(result_pages).join(meta, "page_id").select(
+        *PASS_KEYS, "page_no", "page_id",
+        ((F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("_no_html")).alias("_failed"),
+    )
+    counts = items.groupBy("page_id").agg(F.count(F.lit(1)).alias("cards"))
     limits = crawls.select("crawl_id", "page_limit")
     pages = chosen.join(counts, "page_id", "left").join(limits, "crawl_id", "left")
     empty = F.coalesce(F.col("cards"), F.lit(0)) == 0
@@ -72,9 +69,8 @@ def select_crawl_pages(result_pages: DataFrame, crawls: DataFrame,
     pages = pages.withColumn(
         "_stop", F.min(F.when(stops, F.col("page_no"))).over(Window.partitionBy(*PASS_KEYS))
     )
-    first_stop = F.col("_stop")
     keep = (
-        (first_stop.isNull() | (F.col("page_no") < first_stop))
+        (F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))
         & (auto | ((F.col("page_no") <= F.col("page_limit")) & ~empty))
     )
     return pages.where(keep).select(
@@ -82,27 +78,19 @@ def select_crawl_pages(result_pages: DataFrame, crawls: DataFrame,
     )
 
 
-def counted_pages(result_pages: DataFrame, crawls: DataFrame, origin: str = P.SITE_ORIGIN) -> DataFrame:
-    """The counted pages with their crawl, pass and html."""
-    sel = select_crawl_pages(result_pages, crawls, origin)
-    return result_pages.join(sel.select("page_id"), "page_id", "left_semi")
-
-
-def harvest_listing_ids(result_pages: DataFrame, crawls: DataFrame) -> DataFrame:
+def harvest_listing_ids(selected: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct (crawl_id, listing_id) of card ids on the counted new-build pages."""
-    nb = counted_pages(result_pages.where(F.col("newbuild_only")), crawls)
-    ids = PG.extract_card_ids(nb.select("page_id", "html"))
-    return ids.join(nb.select("page_id", "crawl_id"), "page_id").select(
+    nb = selected.where(F.col("newbuild_only")).select("page_id", "crawl_id")
+    return items.where(F.col("kind") == "id").join(nb, "page_id").select(
         "crawl_id", "listing_id"
     ).distinct()
 
 
-def catalogue_cards(result_pages: DataFrame, crawls: DataFrame,
-                    origin: str = P.SITE_ORIGIN) -> DataFrame:
+def catalogue_cards(selected: DataFrame, items: DataFrame) -> DataFrame:
     """Cards of the counted catalogue pages, with crawl_id and page_no."""
-    cat = counted_pages(result_pages.where(~F.col("newbuild_only")), crawls, origin)
-    cards = PG.extract_cards(cat.select("page_id", "html"), origin)
-    return cards.join(cat.select("page_id", "crawl_id", "page_no"), "page_id")
+    cat = selected.where(~F.col("newbuild_only")).select("page_id", "crawl_id", "page_no")
+    cards = items.where(F.col("kind") == "card").drop("kind")
+    return cards.join(cat, "page_id")
 
 
 def label_newbuild(cards: DataFrame, harvested: DataFrame) -> DataFrame:
@@ -113,8 +101,7 @@ def label_newbuild(cards: DataFrame, harvested: DataFrame) -> DataFrame:
     return out.withColumn("is_newbuild", valid & F.col("_mark").isNotNull()).drop("_mark")
 
 
-def crawl_page_audit(result_pages: DataFrame, crawls: DataFrame,
-                     origin: str = P.SITE_ORIGIN) -> DataFrame:
+def crawl_page_audit(result_pages: DataFrame, selected: DataFrame, items: DataFrame) -> DataFrame:
     """Per (crawl, pass): fetches, failures, refetches, counted pages and their cards."""
     base = result_pages.groupBy(*PASS_KEYS).agg(
         F.count(F.lit(1)).alias("fetches"),
@@ -125,18 +112,12 @@ def crawl_page_audit(result_pages: DataFrame, crawls: DataFrame,
     refetched = result_pages.groupBy(*PASS_KEYS, "page_no").agg(F.count(F.lit(1)).alias("_k")).groupBy(
         *PASS_KEYS
     ).agg(F.count_if(F.col("_k") > 1).alias("refetched_pages"))
-    sel = select_crawl_pages(result_pages, crawls, origin)
-    counted = sel.groupBy(*PASS_KEYS).agg(F.count(F.lit(1)).alias("counted_pages"))
-    pages = result_pages.join(sel.select("page_id"), "page_id", "left_semi")
-    cat_cards = PG.extract_cards(pages.where(~F.col("newbuild_only")).select("page_id", "html"), origin)
-    cat = cat_cards.join(pages.select("page_id", *PASS_KEYS), "page_id").groupBy(*PASS_KEYS).agg(
-        F.count(F.lit(1)).alias("cards")
-    )
-    nb_ids = PG.extract_card_ids(pages.where(F.col("newbuild_only")).select("page_id", "html"))
-    nb = nb_ids.join(pages.select("page_id", *PASS_KEYS), "page_id").groupBy(*PASS_KEYS).agg(
-        F.countDistinct("listing_id").alias("cards")
+    counted = selected.groupBy(*PASS_KEYS).agg(F.count(F.lit(1)).alias("counted_pages"))
+    on_pages = items.join(selected.select("page_id", *PASS_KEYS), "page_id")
+    cards = on_pages.groupBy(*PASS_KEYS).agg(
+        F.when(F.first("newbuild_only"), F.countDistinct("listing_id"))
+        .otherwise(F.count(F.lit(1))).alias("cards")
     )
-    cards = cat.unionByName(nb)
     out = base.join(refetched, PASS_KEYS, "left").join(counted, PASS_KEYS, "left").join(
         cards, PASS_KEYS, "left"
     )

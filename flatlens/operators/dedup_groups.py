@@ -5,8 +5,9 @@ non-NULL (price, area, address). Instead of emitting every pair of rows that sha
 rows and keys form a bipartite graph and labels propagate through the keys: each key takes
 the smallest label of its rows, then each row the smallest label of its keys, until no
 label changes. Both steps are aggregates combined map-side, so a key shared by a large
-share of all rows costs one row per task before the shuffle. Each round is checkpointed
-to the session's checkpoint folder, so the lineage stays one round long.
+share of all rows costs one row per task before the shuffle. Each round's labels are
+written under the session's checkpoint folder and read back, so the lineage stays one
+round long and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -34,16 +35,17 @@ def memberships(rows: DataFrame, bare_url: str = P.SITE_ORIGIN) -> DataFrame:
 
 def connected_components(rows: DataFrame, member: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(row_no, group_id): the smallest row_no of each row's component."""
-    spark = rows.sparkSession
-    S.checkpoint_root(spark)
-    labels = rows.select("row_no", F.col("row_no").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    work = S.work_path(rows.sparkSession, "components")
+    member = S.materialize(member, f"{work}/members")
+    labels = S.materialize(rows.select("row_no", F.col("row_no").alias("label")), f"{work}/labels-0")
+    for round_no in range(1, max_rounds + 1):
         key_label = member.join(labels, "row_no").groupBy("key").agg(F.min("label").alias("kl"))
         via_keys = member.join(key_label, "key").groupBy("row_no").agg(F.min("kl").alias("nl"))
         new = labels.join(via_keys, "row_no", "left").select(
             "row_no", F.least("label", F.coalesce("nl", "label")).alias("label"),
             (F.coalesce("nl", "label") < F.col("label")).alias("_changed"),
-        ).checkpoint()
+        )
+        new = S.materialize(new, f"{work}/labels-{round_no}")
         changed = new.where("_changed").limit(1).count()
         labels = new.drop("_changed")
         if changed == 0:

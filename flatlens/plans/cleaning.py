@@ -81,7 +81,13 @@ def write_clean_stage(
     Writes ``<out>/listings`` (partitioned by outcome) and ``<out>/funnel``; the row counts
     after each stage are observed during the same write, with no extra pass.
     """
-    tagged = C.clean_tagged(raw, prof, listing_ids_present)
+    spark = raw.sparkSession
+    # The first four stages end in two keep-first aggregates and two joins; the trim bounds
+    # and the room median each read their result again, so it is written once beside the
+    # output (durable if executors are lost) instead of being recomputed per reader.
+    first_stages = C.tag_removal_stages(C.parse_listings(raw, prof, listing_ids_present), prof)
+    first_stages = S.materialize(first_stages, f"{out_path}/first_stages")
+    tagged = C.finish_listings(C.trim_percentiles(first_stages, prof), prof)
     stored = tagged.select(*CLEAN_COLUMNS, *STORED_EXTRA).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), "kept").otherwise("rejected")
     )
@@ -89,7 +95,6 @@ def write_clean_stage(
     observed = stored.observe(obs, *C.funnel_metrics(F.col("reject_reason")))
     observed.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_path}/listings")
     counts = {k: int(v) for k, v in obs.get.items()}
-    spark = raw.sparkSession
     funnel_rows = [(i, stage, counts[stage]) for i, stage in enumerate(C.FUNNEL_STAGES)]
     spark.createDataFrame(
         funnel_rows, "ordinal int, stage string, rows_left bigint"

@@ -14,6 +14,7 @@ from flatlens.functions import numeric as N
 from flatlens.functions import text as T
 from flatlens.operators import crawl as CR
 from flatlens.operators import enrichment as E
+from flatlens.plans import page_stages
 from flatlens.sources import pages as PG
 from flatlens.sources import tables
 
@@ -34,13 +35,10 @@ def _listings(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, tables.LISTING_ROWS)
 
 
-def successful_catalogue_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(~F.col("newbuild_only") & ~CR.is_failed())
-
-
 def all_catalogue_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Cards of every successful catalogue fetch (a page fetched twice yields both)."""
-    return PG.extract_cards(successful_catalogue_pages(_pages(spark, folder)).select("page_id", "html"))
+    items = page_stages.page_items(spark, folder)
+    return items.where(F.col("kind") == "card").drop("kind")
 
 
 def extract_listing_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,42 +67,47 @@ def extract_snippet_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _selected(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.select_crawl_pages(_pages(spark, folder), _crawls(spark, folder),
+                                 page_stages.page_items(spark, folder))
+
+
 def select_crawl_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return CR.select_crawl_pages(_pages(spark, folder), _crawls(spark, folder))
+    return _selected(spark, folder)
 
 
 def harvest_listing_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return CR.harvest_listing_ids(_pages(spark, folder), _crawls(spark, folder))
+    return CR.harvest_listing_ids(_selected(spark, folder), page_stages.page_items(spark, folder))
 
 
-def label_newbuild(spark: SparkSession, folder: str) -> DataFrame:
-    pages, crawls = _pages(spark, folder), _crawls(spark, folder)
-    cards = CR.catalogue_cards(pages, crawls)
-    return CR.label_newbuild(cards, CR.harvest_listing_ids(pages, crawls)).select(
-        "page_id", "card_no", "listing_id", "is_newbuild"
-    )
+def _labelled_cards(spark: SparkSession, folder: str) -> DataFrame:
+    items = page_stages.page_items(spark, folder)
+    selected = _selected(spark, folder)
+    return CR.label_newbuild(CR.catalogue_cards(selected, items),
+                             CR.harvest_listing_ids(selected, items))
 
 
-def crawl_page_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return CR.crawl_page_audit(_pages(spark, folder), _crawls(spark, folder))
+def label_newbuild(spark: SparkSession, folder: str) -> DataFrame:
+    return _labelled_cards(spark, folder).select("page_id", "card_no", "listing_id", "is_newbuild")
 
 
-def _detail_parts(spark: SparkSession, folder: str) -> DataFrame:
-    return PG.extract_detail_parts(E.successful_attempts(_attempts(spark, folder)))
+def crawl_page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return CR.crawl_page_audit(_pages(spark, folder), _selected(spark, folder),
+                               page_stages.page_items(spark, folder))
 
 
 def extract_detail_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return E.detail_facts(_detail_parts(spark, folder)).drop("developer_source")
+    return E.detail_facts(page_stages.detail_parts(spark, folder)).drop("developer_source")
 
 
 def normalize_detail_values(spark: SparkSession, folder: str) -> DataFrame:
-    return E.normalized_pairs(_detail_parts(spark, folder)).select(
+    return E.normalized_pairs(page_stages.detail_parts(spark, folder)).select(
         "attempt_id", "pos", "field", "value_text", "value_num"
     )
 
 
 def extract_developer(spark: SparkSession, folder: str) -> DataFrame:
-    return E.detail_facts(_detail_parts(spark, folder)).select(
+    return E.detail_facts(page_stages.detail_parts(spark, folder)).select(
         "attempt_id", "developer", F.col("developer_source").alias("source")
     )
 
@@ -118,9 +121,8 @@ def pending_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_facts(spark: SparkSession, folder: str) -> DataFrame:
-    attempts = _attempts(spark, folder)
-    facts = E.detail_facts(PG.extract_detail_parts(E.successful_attempts(attempts)))
-    return E.facts_per_url(facts, attempts)
+    facts = E.detail_facts(page_stages.detail_parts(spark, folder))
+    return E.facts_per_url(facts, _attempts(spark, folder))
 
 
 def enrich_missing_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,9 +140,8 @@ def ingest_listings(spark: SparkSession, folder: str, prof: P.MarketProfile = P.
     facts), marked new-build from the same crawl's new-build pages, capped at each crawl's
     listing cap in crawl order, and optionally enriched from detail pages.
     """
-    pages, crawls = _pages(spark, folder), _crawls(spark, folder)
-    cards = CR.label_newbuild(CR.catalogue_cards(pages, crawls, prof.site_origin),
-                              CR.harvest_listing_ids(pages, crawls))
+    cards = _labelled_cards(spark, folder)
+    crawls = _crawls(spark, folder)
     district, address = T.parse_location("subtitle")
     facts = T.snippet_facts("description", prof)
     rows = cards.select(

@@ -59,6 +59,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/flatlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, path: str):
+    """Write ``df`` as Parquet at ``path`` and return the table read back (cuts lineage)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

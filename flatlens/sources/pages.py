@@ -92,6 +92,55 @@ def extract_cards(pages: DataFrame, origin: str = P.SITE_ORIGIN) -> DataFrame:
     return src.mapInArrow(_cards_batches(origin), CARD_SCHEMA)
 
 
+PAGE_ITEM_SCHEMA = T.StructType(
+    [T.StructField("page_id", T.LongType()), T.StructField("kind", T.StringType())]
+    + CARD_SCHEMA.fields[1:]
+)
+
+
+def _page_item_batches(origin: str):
+    names = [f.name for f in PAGE_ITEM_SCHEMA.fields]
+    arrow_schema = pa.schema(
+        [("page_id", pa.int64()), ("kind", pa.string()), ("card_no", pa.int32())]
+        + [(n, pa.string()) for n in names[3:]]
+    )
+
+    def run(batches):
+        for batch in batches:
+            ids = batch.column("page_id").to_pylist()
+            newbuild = batch.column("newbuild_only").to_pylist()
+            htmls = batch.column("html").to_pylist()
+            cols = {n: [] for n in names}
+            for pid, nb, html in zip(ids, newbuild, htmls):
+                doc = html_dom.parse(html)
+                if nb:
+                    for i, cid in enumerate(html_dom.card_ids(doc), start=1):
+                        cols["page_id"].append(pid)
+                        cols["kind"].append("id")
+                        cols["card_no"].append(i)
+                        cols["listing_id"].append(cid)
+                        for n in names[4:]:
+                            cols[n].append(None)
+                else:
+                    for card in html_dom.listing_cards(doc, origin):
+                        cols["page_id"].append(pid)
+                        cols["kind"].append("card")
+                        for n in names[2:]:
+                            cols[n].append(card[n])
+            yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
+
+    return run
+
+
+def extract_page_items(pages: DataFrame, origin: str = P.SITE_ORIGIN) -> DataFrame:
+    """Every page parsed once: listing cards of catalogue pages (kind 'card') and card ids
+    of new-build pages (kind 'id'), from columns page_id, newbuild_only, html."""
+    src = spread_for_parsing(
+        pages.select(F.col("page_id").cast("long"), "newbuild_only", "html")
+    )
+    return src.mapInArrow(_page_item_batches(origin), PAGE_ITEM_SCHEMA)
+
+
 def _ids_batches(batches):
     arrow_schema = pa.schema([("page_id", pa.int64()), ("position", pa.int32()),
                               ("listing_id", pa.string())])

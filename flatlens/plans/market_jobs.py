@@ -239,13 +239,7 @@ def category_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, folder: str, views=tuple(D.BOX_VIEWS)) -> DataFrame:
-    df = _clean(spark, folder)
-    out = None
-    for view in views:
-        value, group = D.BOX_VIEWS[view]
-        part = D.box_stats(D.box_view_frame(df, view), value, group, view)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return D.box_stats(_clean(spark, folder), views)
 
 
 def histogram_iqr(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flatlens import profile as P
 from flatlens.functions import numeric as N
 from flatlens.functions import text as T
+from flatlens.operators.scalars import with_scalars
 
 # The 18 raw columns of a listing export, in export order (lower-case names).
 RAW_COLUMNS = (
@@ -135,7 +136,7 @@ def label_by_rules(df: DataFrame, listing_ids_present: bool) -> DataFrame:
     if listing_ids_present:
         return df.withColumn("by_rules", F.lit(False))
     any_true = df.agg(F.coalesce(F.bool_or("is_newbuild"), F.lit(False)).alias("_any_new"))
-    labelled = df.crossJoin(F.broadcast(any_true))
+    labelled = with_scalars(df, any_true)
     return labelled.withColumns(
         {
             "is_newbuild": F.when(F.col("_any_new"), F.col("is_newbuild")).otherwise(rules),
@@ -206,11 +207,11 @@ def percentile_bounds(df: DataFrame, column: str, low: float, high: float) -> Da
 def trim_percentiles(tagged: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE) -> DataFrame:
     """Tag survivors priced outside [p1, p99] of the survivors as 'price_tail'.
 
-    The bounds are a one-row aggregate broadcast to every task.
+    The bounds are a one-row aggregate, computed once and inlined as scalar values.
     """
     alive = tagged.where(F.col("reject_reason").isNull())
-    bounds = percentile_bounds(alive, "price_kzt", prof.trim_low, prof.trim_high).drop("n")
-    out = tagged.crossJoin(F.broadcast(bounds))
+    bounds = percentile_bounds(alive, "price_kzt", prof.trim_low, prof.trim_high)
+    out = with_scalars(tagged, bounds, ("p01", "p99"))
     tail = ~F.col("price_kzt").between(F.col("p01"), F.col("p99"))
     return out.withColumn(
         "reject_reason",
@@ -224,7 +225,7 @@ def impute_median(df: DataFrame, column: str = "rooms", kept: Column | None = No
     """Fill NULLs of an integer column with the median of the kept rows, half to even."""
     kept = F.col("reject_reason").isNull() if kept is None else kept
     med = df.where(kept).agg(F.rint(F.median(column)).cast("int").alias("_median"))
-    out = df.crossJoin(F.broadcast(med))
+    out = with_scalars(df, med)
     return out.withColumns(
         {
             f"{column}_imputed": F.col(column).isNull() & F.col("_median").isNotNull(),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flatlens import profile as P
 from flatlens.functions import text as T
+from flatlens.operators.scalars import scalar
 
 
 def _col(c) -> Column:
@@ -38,14 +39,14 @@ def quantile_bins(df: DataFrame, column: str, labels, out: str) -> DataFrame:
     k = len(labels)
     qs = [i / k for i in range(k + 1)]
     edges = df.agg(F.percentile(F.col(column), F.array(*[F.lit(q) for q in qs])).alias("_e"))
-    e = F.col("_e")
+    e = scalar(edges, "_e")
     distinct_edges = F.size(F.array_distinct(e)) == F.lit(k + 1)
     x = F.col(column)
     label = F.lit(None).cast("string")
     for i in reversed(range(k)):
         label = F.when(x <= e[i + 1], F.lit(labels[i])).otherwise(label)
     label = F.when(x.isNotNull() & (x >= e[0]) & distinct_edges, label)
-    return df.crossJoin(F.broadcast(edges)).withColumn(out, label).drop("_e")
+    return df.withColumn(out, label)
 
 
 def price_tier(df: DataFrame, labels=P.PRICE_TIER_LABELS) -> DataFrame:
@@ -73,11 +74,10 @@ def collapse_rare(
     """
     v = F.coalesce(F.col(column), F.lit(missing_label))
     with_v = df.withColumn("_v", v)
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
-    threshold = F.greatest(F.lit(min_count), F.floor(F.col("_n") * F.lit(min_share)))
+    n = scalar(df.agg(F.count(F.lit(1)).alias("_n")), "_n")
+    threshold = F.greatest(F.lit(min_count), F.floor(n * F.lit(min_share)))
     frequent = (
         with_v.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-        .crossJoin(F.broadcast(n))
         .where(F.col("_c") >= threshold)
         .select("_v", F.lit(True).alias("_frequent"))
     )
@@ -110,10 +110,10 @@ def build_year_bucket(c="build_year") -> Column:
 
 def district_code(df: DataFrame, column: str = "district") -> DataFrame:
     """Zero-based position of the district among the sorted districts present (code points)."""
-    present = df.agg(F.sort_array(F.collect_set(column)).alias("_d"))
-    return df.crossJoin(F.broadcast(present)).withColumn(
-        "district_code", (F.array_position(F.col("_d"), F.col(column)) - 1).cast("int")
-    ).drop("_d")
+    present = scalar(df.agg(F.sort_array(F.collect_set(column)).alias("_d")), "_d")
+    return df.withColumn(
+        "district_code", (F.array_position(present, F.col(column)) - 1).cast("int")
+    )
 
 
 def floor_level(cur="current_floor", tot="total_floors",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flatlens import profile as P
 from flatlens.operators import features as FE
+from flatlens.operators.scalars import scalar
 from flatlens.operators.statistics import pearson_pair
 
 
@@ -225,8 +226,7 @@ def segment_premium(df: DataFrame) -> DataFrame:
 def district_price_gap(q1: DataFrame) -> DataFrame:
     """Dearest and cheapest district of Q1 and the gap in percent, for both variants."""
     other = F.col("district") == F.lit(P.OTHER_DISTRICT)
-    counts = q1.agg(F.count(F.lit(1)).alias("_all"), F.count_if(~other).alias("_named"))
-    tagged = q1.crossJoin(F.broadcast(counts))
+    named = scalar(q1.agg(F.count_if(~other).alias("_named")), "_named")
 
     def variant(name: str, rows: DataFrame) -> DataFrame:
         s = rows.agg(
@@ -244,7 +244,7 @@ def district_price_gap(q1: DataFrame) -> DataFrame:
                    ).alias("gap_pct"),
         )
 
-    findings_rows = tagged.where(~other | (F.col("_named") < 2))
+    findings_rows = q1.where(~other | (named < 2))
     return variant("findings", findings_rows).unionByName(variant("report", q1))
 
 
@@ -283,13 +283,18 @@ def building_type_premium(q4: DataFrame) -> DataFrame:
 
 def district_rank(q1: DataFrame, keywords=P.CENTRAL_DISTRICTS) -> DataFrame:
     """Position of the first Q1 district containing each keyword, and the district count."""
-    kw = q1.sparkSession.createDataFrame([(k, i) for i, k in enumerate(keywords)], "keyword string, _o int")
-    n = q1.agg(F.count(F.lit(1)).cast("int").alias("district_count"))
-    matched = q1.crossJoin(F.broadcast(kw)).where(F.col("district").contains(F.col("keyword")))
+    kw = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lit(i).alias("_o"))
+                   for i, k in enumerate(keywords)])
+    n = scalar(q1.agg(F.count(F.lit(1)).cast("int").alias("district_count")), "district_count")
+    # Each district row yields one row per keyword it contains (a generator, not a join).
+    matched = q1.select(
+        "district", "position",
+        F.explode(F.filter(kw, lambda k: F.col("district").contains(k["keyword"]))).alias("_k"),
+    ).select("district", "position", "_k.keyword", "_k._o")
     first = matched.groupBy("keyword", "_o").agg(
         F.min_by("district", "position").alias("district"), F.min("position").alias("position")
     )
-    return first.crossJoin(n).orderBy("_o").select("keyword", "district", "position", "district_count")
+    return first.orderBy("_o").select("keyword", "district", "position", n.alias("district_count"))
 
 
 def extreme_cohorts(q6: DataFrame) -> DataFrame:

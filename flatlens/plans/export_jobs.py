@@ -17,6 +17,7 @@ from flatlens.operators import dedup_groups as DG
 from flatlens.operators import features as FE
 from flatlens.operators import market as M
 from flatlens.operators import statistics as ST
+from flatlens.operators.scalars import scalar, with_scalars
 from flatlens.plans import cleaning as PC
 from flatlens.plans import market_jobs as MJ
 from flatlens.sources import csv_io, json_io, tables
@@ -150,7 +151,7 @@ def export_analytics_json(spark: SparkSession, folder: str, out: str | None = No
         .alias("describe")
     )
     docs = {
-        "summary": summary.crossJoin(describe).select(F.struct(
+        "summary": with_scalars(summary, describe).select(F.struct(
             F.col("total_listings").alias("totalListings"), F.col("new_builds").alias("newBuilds"),
             "secondary", "districts", F.col("district_count").alias("districtCount"),
             F.col("median_price").alias("medianPrice"), F.col("mean_price").alias("meanPrice"),
@@ -169,10 +170,12 @@ def export_analytics_json(spark: SparkSession, folder: str, out: str | None = No
             lambda r: F.struct(r["district"].alias("district"), r["avg_price_per_m2"].alias("avgPricePerM2"),
                                r["median_price_per_m2"].alias("medianPricePerM2"),
                                r["listings"].alias("listings"))).alias("doc")),
-        "q2_rooms": a["q2_rooms_pearson"].crossJoin(a["q2_rooms_spearman"].select("spearman")).crossJoin(
-            a["q2_room_prices"].agg(F.sort_array(F.collect_list(F.struct(
-                "rooms", F.col("avg_price_per_m2").alias("avgPricePerM2"), "listings"))).alias("b"))
-        ).select(F.struct("pearson", "spearman", F.col("b").alias("byRoomCount")).alias("doc")),
+        "q2_rooms": a["q2_rooms_pearson"].select(F.struct(
+            "pearson", scalar(a["q2_rooms_spearman"], "spearman").alias("spearman"),
+            scalar(a["q2_room_prices"].agg(F.sort_array(F.collect_list(F.struct(
+                "rooms", F.col("avg_price_per_m2").alias("avgPricePerM2"), "listings"))).alias("b")),
+                "b").alias("byRoomCount"),
+        ).alias("doc")),
         "q3_floor_level": a["q3_floor_level_prices"].agg(F.transform(
             F.sort_array(F.collect_list(F.struct((-F.col("avg_price_kzt")).alias("k"),
                                                  "floor_level", "avg_price_kzt", "median_price_kzt",

@@ -14,6 +14,7 @@ from flatlens import profile as P
 from flatlens.functions import numeric as N
 from flatlens.functions import text as T
 from flatlens.operators import cleaning as C
+from flatlens.operators.scalars import scalar
 from flatlens.plans import cleaning as PC
 from flatlens.sources import tables
 
@@ -249,7 +250,8 @@ def approx_trim_bounds(spark: SparkSession, folder: str, accuracy: int = 100000)
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("price_kzt", [0.01, 0.99], accuracy).alias("_q"),
     ).select("n", F.col("_q")[0].cast("double").alias("p01"), F.col("_q")[1].cast("double").alias("p99"))
-    kept = st.crossJoin(F.broadcast(b)).agg(
-        F.count_if(F.col("price_kzt").between(F.col("p01"), F.col("p99"))).alias("kept")
+    kept = st.agg(
+        F.count_if(F.col("price_kzt").between(scalar(b, "p01"), scalar(b, "p99"))).alias("kept")
     )
-    return b.crossJoin(kept).select("n", "p01", "p99", "kept")
+    return kept.select(scalar(b, "n").alias("n"), scalar(b, "p01").alias("p01"),
+                       scalar(b, "p99").alias("p99"), "kept")

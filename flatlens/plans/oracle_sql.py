@@ -492,3 +492,165 @@ DESCRIBE_NUMERIC_SQL = over_cleaned(" UNION ALL ".join(
     f"round_even(quantile_cont({c}::DOUBLE, 0.75), 2) AS p75, round_even(max({c})::DOUBLE, 2) AS max FROM cleaned"
     for c in _NUMERIC
 ))
+
+
+# ------------------------------------------------------------- derived answers
+_LISTWISE = ("price_kzt", "price_per_m2", "area_m2", "rooms", "current_floor", "total_floors")
+CORRELATION_LISTWISE_SQL = over_cleaned(
+    "WITH c AS (SELECT * FROM cleaned WHERE " + " AND ".join(f"{v} IS NOT NULL" for v in _LISTWISE)
+    + ") " + " UNION ALL ".join(
+        f"SELECT '{a}' AS x, '{b}' AS y, round_even({_corr_sql(a + '::DOUBLE', b + '::DOUBLE')}, 2) AS r FROM c"
+        for a in _LISTWISE for b in _LISTWISE
+    )
+)
+
+_GUARDED = _NUMERIC + ("floor_ratio",)
+CORRELATION_GUARDED_SQL = over_cleaned(
+    "WITH f AS (SELECT *, CASE WHEN current_floor IS NOT NULL AND total_floors IS NOT NULL "
+    "AND total_floors > 0 THEN current_floor::DOUBLE / total_floors END AS floor_ratio FROM cleaned), "
+    "c AS (SELECT " + ", ".join(f"{v}::DOUBLE AS {v}" for v in _GUARDED) + " FROM f WHERE "
+    + " AND ".join(f"{v} IS NOT NULL" for v in _GUARDED) + "), "
+    "s AS (SELECT count(*) AS n, " + ", ".join(
+        f"coalesce(stddev_samp({v}) > 1e-12, false) AS k_{v}" for v in _GUARDED) + " FROM c), "
+    "g AS (SELECT *, " + " + ".join(f"k_{v}::INTEGER" for v in _GUARDED) + " AS kept FROM s) "
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS x, '{b}' AS y, (SELECT CASE WHEN isfinite(corr({a}, {b})) THEN corr({a}, {b}) "
+        f"ELSE 0.0 END FROM c) AS r FROM g WHERE n >= 30 AND kept >= 2 AND k_{a} AND k_{b}"
+        for a in _GUARDED for b in _GUARDED
+    )
+)
+
+MARKET_SUMMARY_SQL = over_cleaned(
+    "SELECT count(*) AS total_listings, count_if(is_newbuild) AS new_builds, "
+    "count(*) - count_if(is_newbuild) AS secondary, "
+    "list_sort(list_distinct(list(district))) AS districts, "
+    "CAST(count(DISTINCT district) AS INTEGER) AS district_count, "
+    "avg(price_kzt::DOUBLE) AS mean_price, quantile_cont(price_kzt::DOUBLE, 0.5) AS median_price, "
+    "avg(price_per_m2) AS mean_price_per_m2, quantile_cont(price_per_m2, 0.5) AS median_price_per_m2, "
+    "avg(area_m2) AS mean_area, quantile_cont(area_m2, 0.5) AS median_area, "
+    "min(price_kzt) AS min_price, max(price_kzt) AS max_price, "
+    "min(price_per_m2) AS min_price_per_m2, max(price_per_m2) AS max_price_per_m2, "
+    "min(build_year) AS min_build_year, max(build_year) AS max_build_year FROM cleaned"
+)
+
+CROSSTAB_ROOM_MIX_SQL = over_cleaned(
+    "WITH top AS (SELECT district FROM cleaned WHERE district IS NOT NULL GROUP BY district "
+    "ORDER BY count(*) DESC, district COLLATE \"binary\" LIMIT 6), "
+    "t AS (SELECT district, CASE WHEN is_newbuild THEN 'Новостройка' ELSE 'Вторичка' END AS market_segment, "
+    f"{_ROOMS_LABEL} AS rooms_label FROM cleaned WHERE district IN (SELECT district FROM top)), "
+    "pairs AS (SELECT DISTINCT district, market_segment FROM t), "
+    "labels AS (SELECT DISTINCT rooms_label FROM t WHERE rooms_label IS NOT NULL), "
+    "n AS (SELECT district, market_segment, rooms_label, count(*) AS k FROM t "
+    "WHERE rooms_label IS NOT NULL GROUP BY 1, 2, 3) "
+    "SELECT p.district, p.market_segment, l.rooms_label, CAST(coalesce(n.k, 0) AS BIGINT) AS listings "
+    "FROM pairs p JOIN labels l ON true LEFT JOIN n ON n.district = p.district "
+    "AND n.market_segment = p.market_segment AND n.rooms_label = l.rooms_label"
+)
+
+FILTER_BUILD_YEAR_WINDOW_SQL = over_cleaned(
+    "SELECT row_no, build_year FROM cleaned WHERE build_year BETWEEN 2025 AND 2026"
+)
+
+DISTRICT_RANK_SQL = (
+    f"WITH q1 AS ({Q1_DISTRICT_PRICES_SQL}), "
+    "kw(keyword, o) AS (VALUES ('Алмалинский', 0), ('Медеуский', 1), ('Бостандыкский', 2)) "
+    "SELECT keyword, arg_min(district, position) AS district, min(position) AS position, "
+    "(SELECT CAST(count(*) AS INTEGER) FROM q1) AS district_count "
+    "FROM kw JOIN q1 ON contains(q1.district, kw.keyword) GROUP BY keyword"
+)
+
+EXTREME_COHORTS_SQL = (
+    f"WITH q6 AS ({Q6_BUILD_YEAR_PRICES_SQL}) "
+    "SELECT (SELECT build_year FROM q6 ORDER BY median_price_per_m2, build_year LIMIT 1) AS low_year, "
+    "(SELECT min(median_price_per_m2) FROM q6) AS low_median, "
+    "(SELECT build_year FROM q6 ORDER BY median_price_per_m2 DESC, build_year LIMIT 1) AS high_year, "
+    "(SELECT max(median_price_per_m2) FROM q6) AS high_median "
+    "WHERE (SELECT count(*) FROM q6) >= 2"
+)
+
+DISTRICT_PRICE_GAP_SQL = (
+    f"WITH q1 AS ({Q1_DISTRICT_PRICES_SQL}), "
+    "v AS (SELECT 'report' AS variant, district, avg_price_per_m2, position FROM q1 UNION ALL "
+    "SELECT 'findings', district, avg_price_per_m2, position FROM q1 WHERE district <> 'Прочее' "
+    "OR (SELECT count(*) FROM q1 WHERE district <> 'Прочее') < 2), "
+    "e AS (SELECT variant, count(*) AS k, arg_min(district, position) AS dearest, "
+    "arg_min(avg_price_per_m2, position) AS dearest_avg, arg_max(district, position) AS cheapest, "
+    "arg_max(avg_price_per_m2, position) AS cheapest_avg FROM v GROUP BY variant) "
+    "SELECT variant, dearest, dearest_avg, cheapest, cheapest_avg, CASE WHEN cheapest_avg <> 0 "
+    "THEN (dearest_avg - cheapest_avg) / cheapest_avg * 100.0 END AS gap_pct FROM e WHERE k >= 2"
+)
+
+BUILDING_TYPE_PREMIUM_SQL = (
+    f"WITH q4 AS ({Q4_BUILDING_TYPE_PRICES_SQL}), "
+    "s AS (SELECT max(price_per_m2_mean) FILTER (WHERE building_type = 'Khrushchevka (≤5 floors)') AS lo, "
+    "max(price_per_m2_mean) FILTER (WHERE building_type = 'Modern High-rise (12+ floors)') AS hi, "
+    "count_if(building_type = 'Khrushchevka (≤5 floors)') AS nl, "
+    "count_if(building_type = 'Modern High-rise (12+ floors)') AS nh FROM q4) "
+    "SELECT lo AS low_rise_avg, hi AS high_rise_avg, CASE WHEN lo <> 0 THEN (hi - lo) / lo * 100.0 END "
+    "AS premium_pct FROM s WHERE nl > 0 AND nh > 0"
+)
+
+
+def _effect_sql(r: str, t: float) -> str:
+    return f"CASE WHEN {r} < -{t} THEN 'cheaper' WHEN {r} > {t} THEN 'dearer' ELSE 'none' END"
+
+
+CORRELATION_VERDICT_SQL = (
+    f"WITH q2 AS ({Q2_ROOMS_PEARSON_SQL}) SELECT pearson, "
+    "CASE WHEN abs(pearson) < 0.3 THEN 'weak' WHEN abs(pearson) < 0.6 THEN 'moderate' ELSE 'strong' END "
+    "AS strength, CASE WHEN pearson < 0 THEN 'negative' ELSE 'positive' END AS direction, "
+    f"{_effect_sql('pearson', 0.1)} AS report_effect, {_effect_sql('pearson', 0.15)} AS findings_effect "
+    "FROM q2 WHERE pearson IS NOT NULL"
+)
+
+
+# ------------------------------------------------------ text rules and layouts
+def newbuild_rules_sql(description: str, title: str) -> str:
+    """The ordered new-build text rules; RE2 needs explicit Unicode space and word classes."""
+    d = f"lower(coalesce({description}, ''))"
+    blob = f"({d} || ' ' || lower(coalesce({title}, '')))"
+    ws = f"[{_WS}]"
+    old = (f"(regexp_matches({d}, 'панельный дом,{ws}*19[0-8][0-9]') "
+           f"OR regexp_matches({d}, 'кирпичный дом,{ws}*19[0-6][0-9]'))")
+    developer = f"(contains({blob}, 'от застройщика') OR contains({blob}, 'новостро'))"
+    names_complex = (f"(contains({d}, 'жил. комплекс') OR regexp_matches({d}, '(^|[^\\pL\\pN_])жк{ws}') "
+                     f"OR contains({d}, 'жк «'))")
+
+    def latest(pattern: str) -> str:
+        return (f"coalesce(list_max(CAST(regexp_extract_all({d}, '({pattern}){ws}*г\\.п', 1) "
+                "AS INTEGER[])), 0)")
+
+    return (
+        f"(CASE WHEN {old} THEN false WHEN {developer} THEN true "
+        f"WHEN {names_complex} AND {latest('20[0-9][0-9]')} >= 2015 THEN true "
+        f"WHEN {latest('20[2-9][0-9]|201[6-9]')} >= 2016 AND NOT contains({d}, 'панельный дом, 19') "
+        "THEN true ELSE false END)"
+    )
+
+
+INFER_NEWBUILD_FROM_TEXT_SQL = (
+    f"SELECT row_no, {newbuild_rules_sql('description_snippet', 'title')} AS is_newbuild FROM legacy_rows"
+)
+LABEL_LEGACY_LISTINGS_SQL = (
+    f"SELECT 'listing' AS source, row_no, {flag_sql('is_newbuild')} AS is_newbuild, false AS by_rules "
+    f"FROM listing_rows UNION ALL SELECT 'legacy', row_no, "
+    f"{newbuild_rules_sql('description_snippet', 'title')}, true FROM legacy_rows"
+)
+NEWBUILD_RULE_AGREEMENT_SQL = (
+    "SELECT official, predicted, count(*) AS listings, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct "
+    f"FROM (SELECT {flag_sql('is_newbuild')} AS official, "
+    f"{newbuild_rules_sql('description_snippet', 'title')} AS predicted FROM listing_rows) GROUP BY 1, 2"
+)
+CLEAN_LEGACY_LISTINGS_SQL = (
+    "SELECT row_no, listing_url, is_newbuild, price_kzt, area_m2, rooms, district, address, "
+    "current_floor, total_floors, price_per_m2 FROM ("
+    + cleaned_sql("legacy_rows", legacy=True,
+                  newbuild=newbuild_rules_sql("description_snippet", "title")) + ")"
+)
+
+_FACTS = ("build_year", "residential_complex", "house_type", "ceiling_height", "bathroom", "developer")
+CONFORM_SCHEMA_SQL = (
+    "SELECT 'listing' AS source, row_no, listing_id, is_newbuild, title, price_kzt, listing_url, "
+    "detail_fetched, build_year FROM listing_rows UNION ALL "
+    "SELECT 'legacy', row_no, NULL, 'False', title, price_kzt, listing_url, 'False', NULL FROM legacy_rows"
+)

@@ -36,6 +36,21 @@ CASES = {
     "correlation_pairwise": (MJ.correlation_pairwise, O.CORRELATION_PAIRWISE_SQL),
     "describe_numeric": (MJ.describe_numeric, O.DESCRIBE_NUMERIC_SQL),
     "segment_premium": (MJ.segment_premium, O.SEGMENT_PREMIUM_SQL),
+    "correlation_listwise": (MJ.correlation_listwise, O.CORRELATION_LISTWISE_SQL),
+    "correlation_guarded": (MJ.correlation_guarded, O.CORRELATION_GUARDED_SQL),
+    "market_summary": (MJ.market_summary, O.MARKET_SUMMARY_SQL),
+    "crosstab_room_mix": (MJ.crosstab_room_mix, O.CROSSTAB_ROOM_MIX_SQL),
+    "filter_build_year_window": (LJ.filter_build_year_window, O.FILTER_BUILD_YEAR_WINDOW_SQL),
+    "district_rank": (MJ.district_rank, O.DISTRICT_RANK_SQL),
+    "extreme_cohorts": (MJ.extreme_cohorts, O.EXTREME_COHORTS_SQL),
+    "district_price_gap": (MJ.district_price_gap, O.DISTRICT_PRICE_GAP_SQL),
+    "building_type_premium": (MJ.building_type_premium, O.BUILDING_TYPE_PREMIUM_SQL),
+    "correlation_verdict": (MJ.correlation_verdict, O.CORRELATION_VERDICT_SQL),
+    "infer_newbuild_from_text": (LJ.infer_newbuild_from_text, O.INFER_NEWBUILD_FROM_TEXT_SQL),
+    "label_legacy_listings": (LJ.label_legacy_listings, O.LABEL_LEGACY_LISTINGS_SQL),
+    "newbuild_rule_agreement": (LJ.newbuild_rule_agreement, O.NEWBUILD_RULE_AGREEMENT_SQL),
+    "clean_legacy_listings": (LJ.clean_legacy_listings, O.CLEAN_LEGACY_LISTINGS_SQL),
+    "conform_schema": (LJ.conform_schema, O.CONFORM_SCHEMA_SQL),
 }
 
 

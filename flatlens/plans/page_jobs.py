@@ -97,7 +97,15 @@ def crawl_page_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_detail_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return E.detail_facts(page_stages.detail_parts(spark, folder)).drop("developer_source")
+    """Six facts per successful attempt from the fact blocks (or the definition list).
+
+    The developer here is the labelled fact only; the owner-block fallback belongs to
+    :func:`extract_developer` and to enrichment.
+    """
+    facts = E.detail_facts(page_stages.detail_parts(spark, folder))
+    return facts.withColumn(
+        "developer", F.when(F.col("developer_source") == "facts", F.col("developer"))
+    ).drop("developer_source")
 
 
 def normalize_detail_values(spark: SparkSession, folder: str) -> DataFrame:

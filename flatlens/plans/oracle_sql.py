@@ -654,3 +654,24 @@ CONFORM_SCHEMA_SQL = (
     "detail_fetched, build_year FROM listing_rows UNION ALL "
     "SELECT 'legacy', row_no, NULL, 'False', title, price_kzt, listing_url, 'False', NULL FROM legacy_rows"
 )
+
+
+# ------------------------------------------------------------------ title text
+def _title_sql() -> str:
+    t = "lower(title)"
+    ws = f"[{_WS}]*"
+    rooms = f"TRY_CAST(nullif(regexp_extract({t}, '([0-9]+)-комнатная', 1), '') AS INTEGER)"
+    area = f"nullif(regexp_extract(title, '([0-9]+([.,][0-9]+)?){ws}м²', 1), '')"
+    pair = f"'([0-9]+){ws}/{ws}([0-9]+){ws}этаж'"
+    single = f"'([0-9]+){ws}этаж'"
+    return (
+        f"SELECT row_no, CASE WHEN {rooms} IS NOT NULL THEN {rooms} "
+        f"WHEN contains({t}, 'студия') THEN 0 END AS rooms, "
+        f"CAST(replace({area}, ',', '.') AS DOUBLE) AS area_m2, "
+        f"CASE WHEN regexp_matches({t}, {pair}) THEN regexp_extract({t}, {pair}, 1) || ' из ' || "
+        f"regexp_extract({t}, {pair}, 2) WHEN regexp_matches({t}, {single}) "
+        f"THEN regexp_extract({t}, {single}, 1) END AS floor_info FROM listing_rows"
+    )
+
+
+PARSE_TITLE_SQL = _title_sql()

@@ -51,6 +51,7 @@ CASES = {
     "newbuild_rule_agreement": (LJ.newbuild_rule_agreement, O.NEWBUILD_RULE_AGREEMENT_SQL),
     "clean_legacy_listings": (LJ.clean_legacy_listings, O.CLEAN_LEGACY_LISTINGS_SQL),
     "conform_schema": (LJ.conform_schema, O.CONFORM_SCHEMA_SQL),
+    "parse_title": (LJ.parse_title, O.PARSE_TITLE_SQL),
 }
 
 

@@ -8,7 +8,8 @@ as a crawler walking the pages in order would have.
 All operators take ``items``, the parsed page table of
 :func:`flatlens.sources.pages.extract_page_items` (cards of catalogue pages, ids of
 new-build pages), so each page is parsed once however many questions are asked of it.
-Windows are partitioned by (crawl, pass): a pass holds at most the pages one crawl fetched.
+No operator orders a whole pass or crawl in one window; the walk over pages is stated with
+grouped minimums and anti-joins.
 """
 
 from __future__ import annotations
@@ -47,6 +48,12 @@ def select_crawl_pages(result_pages: DataFrame, crawls: DataFrame, items: DataFr
     A failed page or a missing page number ends the pass. With a fixed page limit, pages
     beyond it are out and empty pages are skipped; without one, the first empty page ends
     the pass and at most 10,000 pages count.
+
+    The walk is stated without ordering a pass: the page that ends it is the smallest page
+    number that stops the walk, either a present page that fails (or is empty, or beyond
+    the cap) or the first number missing from the pass (found by an anti-join of each
+    page's successor). Both are grouped minimums, combined map-side, so a pass with a very
+    large share of all pages never lands in one task.
     """
     meta = result_pages.select("page_id", "http_status", F.col("html").isNull().alias("_no_html"))
     chosen = latest_fetches(result_pages).join(meta, "page_id").select(
@@ -58,22 +65,22 @@ def select_crawl_pages(result_pages: DataFrame, crawls: DataFrame, items: DataFr
     pages = chosen.join(counts, "page_id", "left").join(limits, "crawl_id", "left")
     empty = F.coalesce(F.col("cards"), F.lit(0)) == 0
     auto = F.col("page_limit").isNull()
-    w = Window.partitionBy(*PASS_KEYS).orderBy("page_no")
-    pages = pages.withColumn("_expected", F.row_number().over(w))
-    stops = (
-        F.col("_failed")
-        | (F.col("page_no") != F.col("_expected"))
-        | (auto & empty)
-        | (auto & (F.col("page_no") > MAX_PAGES))
+    stops = F.col("_failed") | (auto & empty) | (auto & (F.col("page_no") > MAX_PAGES))
+    present = chosen.select(*PASS_KEYS, "page_no")
+    candidates = present.select(*PASS_KEYS, (F.col("page_no") + 1).alias("page_no")).unionByName(
+        present.select(*PASS_KEYS, F.lit(1).cast(present.schema["page_no"].dataType).alias("page_no"))
     )
-    pages = pages.withColumn(
-        "_stop", F.min(F.when(stops, F.col("page_no"))).over(Window.partitionBy(*PASS_KEYS))
+    missing = candidates.join(present, [*PASS_KEYS, "page_no"], "left_anti")
+    stop = (
+        pages.where(stops).select(*PASS_KEYS, "page_no").unionByName(missing)
+        .groupBy(*PASS_KEYS).agg(F.min("page_no").alias("_stop"))
     )
     keep = (
-        (F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))
+        (F.col("page_no") >= 1)
+        & (F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))
         & (auto | ((F.col("page_no") <= F.col("page_limit")) & ~empty))
     )
-    return pages.where(keep).select(
+    return pages.join(stop, PASS_KEYS, "left").where(keep).select(
         *PASS_KEYS, F.col("page_no").cast("int"), F.col("page_id").cast("long")
     )
 
@@ -101,6 +108,34 @@ def label_newbuild(cards: DataFrame, harvested: DataFrame) -> DataFrame:
     return out.withColumn("is_newbuild", valid & F.col("_mark").isNotNull()).drop("_mark")
 
 
+def crawl_positions(cards: DataFrame, span: int = 1024) -> DataFrame:
+    """``cards`` with ``crawl_pos``, each card's 1-based position in its crawl's
+    (page_no, card_no) order.
+
+    A card's position is the number of cards on the crawl's earlier pages plus its
+    card_no. That running count is a prefix sum split by page-number ranges of ``span``
+    pages: per-page counts sum within their range, and each range adds the totals of the
+    ranges before it. No window holds more than ``span`` pages, or one row per range, even
+    when one crawl holds most of the cards.
+    """
+    per_page = cards.groupBy("crawl_id", "page_no").agg(F.count(F.lit(1)).alias("_k")).withColumn(
+        "_b", F.floor(F.col("page_no") / F.lit(span))
+    )
+    earlier = Window.unboundedPreceding
+    ranges = per_page.groupBy("crawl_id", "_b").agg(F.sum("_k").alias("_t")).withColumn(
+        "_ro",
+        F.coalesce(F.sum("_t").over(Window.partitionBy("crawl_id").orderBy("_b").rowsBetween(earlier, -1)),
+                   F.lit(0)),
+    )
+    in_range = Window.partitionBy("crawl_id", "_b").orderBy("page_no").rowsBetween(earlier, -1)
+    offsets = per_page.withColumn("_po", F.coalesce(F.sum("_k").over(in_range), F.lit(0))).join(
+        ranges.select("crawl_id", "_b", "_ro"), ["crawl_id", "_b"]
+    ).select("crawl_id", "page_no", (F.col("_ro") + F.col("_po")).alias("_off"))
+    return cards.join(offsets, ["crawl_id", "page_no"]).withColumn(
+        "crawl_pos", (F.col("_off") + F.col("card_no")).cast("long")
+    ).drop("_off")
+
+
 def crawl_page_audit(result_pages: DataFrame, selected: DataFrame, items: DataFrame) -> DataFrame:
     """Per (crawl, pass): fetches, failures, refetches, counted pages and their cards."""
     base = result_pages.groupBy(*PASS_KEYS).agg(

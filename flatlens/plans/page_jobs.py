@@ -6,7 +6,7 @@ Each function takes a session and a data folder holding ``result_pages``, ``craw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens import profile as P
@@ -165,10 +165,9 @@ def ingest_listings(spark: SparkSession, folder: str, prof: P.MarketProfile = P.
         F.lit(None).cast("string").alias("developer"),
         "snippet", "listing_url",
     )
-    w = Window.partitionBy("crawl_id").orderBy("page_no", "card_no")
     caps = crawls.select("crawl_id", "listing_cap")
-    rows = rows.join(caps, "crawl_id", "left").withColumn("_n", F.row_number().over(w))
-    rows = rows.where(F.col("listing_cap").isNull() | (F.col("_n") <= F.col("listing_cap")))
+    rows = CR.crawl_positions(rows).join(caps, "crawl_id", "left")
+    rows = rows.where(F.col("listing_cap").isNull() | (F.col("crawl_pos") <= F.col("listing_cap")))
     raw = rows.select(
         "crawl_id", "page_no", "card_no", "listing_id",
         F.col("is_newbuild").cast("string").alias("is_newbuild"), "title",

@@ -675,3 +675,49 @@ def _title_sql() -> str:
 
 
 PARSE_TITLE_SQL = _title_sql()
+
+
+# ------------------------------------------------------------ histograms, views
+def _histogram_sql(bins: int, group: str | None) -> str:
+    """Equal-width bins over each group's own range, empty bins included."""
+    g = f"{group}, " if group else ""
+    on = f"USING ({group})" if group else "ON true"
+    seg = "CASE WHEN is_newbuild THEN 'Новостройка' ELSE 'Вторичка' END"
+    src = f"SELECT {seg + ' AS ' + group + ', ' if group else ''}price_per_m2::DOUBLE AS x FROM cleaned"
+    return over_cleaned(
+        f"WITH v AS ({src} WHERE price_per_m2 IS NOT NULL), "
+        f"r AS (SELECT {g}CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo, "
+        "CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi, count(*) AS n, "
+        "quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.75) AS p75, avg(x) AS mean, "
+        f"quantile_cont(x, 0.5) AS median FROM v {'GROUP BY ' + group if group else ''}), "
+        f"w AS (SELECT *, (hi - lo) / {bins} AS w FROM r WHERE n > 0), "
+        f"b0 AS (SELECT {g}x, lo, w, floor((x - lo) / w) AS b FROM v JOIN w {on}), "
+        f"b1 AS (SELECT {g}CAST(least(greatest(CASE WHEN x < lo + b * w THEN b - 1 "
+        f"WHEN x >= lo + (b + 1) * w THEN b + 1 ELSE b END, 0), {bins - 1}) AS INTEGER) AS bin FROM b0), "
+        f"c AS (SELECT {g}bin, count(*) AS k FROM b1 GROUP BY {g}bin), "
+        f"grid AS (SELECT w.*, CAST(unnest(range(0, {bins})) AS INTEGER) AS bin FROM w) "
+        f"SELECT {'grid.' + group + ', ' if group else ''}grid.bin, lo + grid.bin * w AS left_edge, "
+        "lo + (grid.bin + 1) * w AS right_edge, CAST(coalesce(c.k, 0) AS BIGINT) AS listings, "
+        + ("coalesce(c.k, 0) / (n * w) AS density " if group else
+           "lo + grid.bin * w BETWEEN p25 AND p75 AS in_iqr, mean, median ")
+        + f"FROM grid LEFT JOIN c ON c.bin = grid.bin {'AND c.' + group + ' = grid.' + group if group else ''}"
+    )
+
+
+HISTOGRAM_IQR_SQL = _histogram_sql(60, None)
+HISTOGRAM_DENSITY_BY_SEGMENT_SQL = _histogram_sql(45, "market_segment")
+
+_SEGMENT = "CASE WHEN is_newbuild THEN 'Новостройка' ELSE 'Вторичка' END"
+SCATTER_POINTS_SQL = over_cleaned(
+    "SELECT 'area_price_rooms' AS view, row_no, area_m2::DOUBLE AS x, price_kzt::DOUBLE AS y, "
+    "CAST(rooms AS VARCHAR) || '-комн.' AS series, district, address FROM cleaned "
+    "WHERE area_m2 IS NOT NULL AND price_kzt IS NOT NULL AND rooms IS NOT NULL UNION ALL "
+    f"SELECT 'area_price_segment', row_no, area_m2, price_kzt, {_SEGMENT}, district, address FROM cleaned "
+    "WHERE area_m2 IS NOT NULL AND price_kzt IS NOT NULL UNION ALL "
+    f"SELECT 'height_m2_segment', row_no, ceiling_height, price_per_m2, {_SEGMENT}, district, address "
+    "FROM cleaned WHERE ceiling_height IS NOT NULL AND price_per_m2 IS NOT NULL"
+)
+
+DEDUP_DETAIL_ATTEMPTS_STREAM_SQL = (
+    "SELECT DISTINCT attempt_id, listing_url, attempt_no, fetched_at, http_status, error FROM detail_attempts"
+)

@@ -9,6 +9,7 @@ from flatlens.plans import listing_jobs as LJ
 from flatlens.plans import market_jobs as MJ
 from flatlens.plans import oracle_sql as O
 from flatlens.plans import page_jobs as PJ
+from flatlens.plans import stream_jobs as SJ
 
 CASES = {
     "coerce_numeric": (LJ.coerce_numeric, O.COERCE_NUMERIC_SQL),
@@ -52,6 +53,10 @@ CASES = {
     "clean_legacy_listings": (LJ.clean_legacy_listings, O.CLEAN_LEGACY_LISTINGS_SQL),
     "conform_schema": (LJ.conform_schema, O.CONFORM_SCHEMA_SQL),
     "parse_title": (LJ.parse_title, O.PARSE_TITLE_SQL),
+    "histogram_iqr": (MJ.histogram_iqr, O.HISTOGRAM_IQR_SQL),
+    "histogram_density_by_segment": (MJ.histogram_density_by_segment, O.HISTOGRAM_DENSITY_BY_SEGMENT_SQL),
+    "scatter_points": (MJ.scatter_points, O.SCATTER_POINTS_SQL),
+    "dedup_detail_attempts_stream": (SJ.dedup_detail_attempts_stream, O.DEDUP_DETAIL_ATTEMPTS_STREAM_SQL),
 }
 
 

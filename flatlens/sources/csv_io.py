@@ -73,12 +73,23 @@ def write_listings_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Stands for NULL while parsing: the parser gives it for unquoted empty fields, and no
+# listing text holds a NUL character, so a quoted empty field stays an empty string.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_back_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV read with every value as text (no type inference)."""
+    """Headed CSV read with every value as text (no type inference).
+
+    The writer puts NULL as an empty field and an empty string as a quoted empty field
+    (``""``); reading keeps that difference, so text round-trips exactly.
+    """
     return (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("nullValue", _UNQUOTED_EMPTY)
+        .option("emptyValue", "")
         .csv(path)
     )

@@ -69,12 +69,14 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (as ``--py-files`` would).
+    """Make this package importable by Python workers of a local session.
 
-    Done once per application, before the first job that runs Python on executors.
+    Done once per application, before the first job that runs Python on executors. On a
+    cluster the package ships with the job instead (``spark-submit --py-files
+    flatlens.zip`` or an installed package), so nothing is staged in a machine-local folder.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     import zipfile
 

@@ -140,6 +140,11 @@ def enrich_missing_facts(spark: SparkSession, folder: str) -> DataFrame:
     return E.enrich_missing_facts(listings, url_facts(spark, folder), tried)
 
 
+def _flag_text(flag):
+    """A flag spelled as the listing exports spell it: 'True' or 'False'."""
+    return F.when(flag, F.lit("True")).otherwise(F.lit("False"))
+
+
 def ingest_listings(spark: SparkSession, folder: str, prof: P.MarketProfile = P.DEFAULT_PROFILE,
                     fetch_details: bool = True) -> DataFrame:
     """Stored pages to the raw listing table (18 columns as text, plus crawl order).
@@ -170,13 +175,13 @@ def ingest_listings(spark: SparkSession, folder: str, prof: P.MarketProfile = P.
     rows = rows.where(F.col("listing_cap").isNull() | (F.col("crawl_pos") <= F.col("listing_cap")))
     raw = rows.select(
         "crawl_id", "page_no", "card_no", "listing_id",
-        F.col("is_newbuild").cast("string").alias("is_newbuild"), "title",
+        _flag_text(F.col("is_newbuild")).alias("is_newbuild"), "title",
         F.col("price_kzt").cast("string").alias("price_kzt"), "district", "address", "floor_info",
         F.col("area_m2").cast("string").alias("area_m2"), F.col("rooms").cast("string").alias("rooms"),
         F.col("build_year").cast("string").alias("build_year"), "residential_complex", "house_type",
         F.col("ceiling_height").cast("string").alias("ceiling_height"), "bathroom", "developer",
         F.col("snippet").alias("description_snippet"), "listing_url",
-        F.lit("false").alias("detail_fetched"),
+        _flag_text(F.lit(False)).alias("detail_fetched"),
     )
     if not fetch_details:
         return raw
@@ -190,6 +195,6 @@ def ingest_listings(spark: SparkSession, folder: str, prof: P.MarketProfile = P.
         enriched.select(F.col("row_no.crawl_id").alias("crawl_id"),
                         F.col("row_no.page_no").alias("page_no"),
                         F.col("row_no.card_no").alias("card_no"), *P.FACT_COLUMNS,
-                        F.col("detail_fetched").cast("string").alias("detail_fetched")),
+                        _flag_text(F.col("detail_fetched")).alias("detail_fetched")),
         ["crawl_id", "page_no", "card_no"],
     )

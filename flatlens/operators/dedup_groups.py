@@ -7,12 +7,13 @@ the smallest label of its rows, then each row the smallest label of its keys, un
 label changes. Both steps are aggregates combined map-side, so a key shared by a large
 share of all rows costs one row per task before the shuffle. Each round's labels are
 written under the session's checkpoint folder and read back, so the lineage stays one
-round long and a lost executor costs at most one round.
+round long and a lost executor costs at most one round; the previous round's table is then
+deleted, so the work folder holds at most two rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flatlens import profile as P
@@ -45,9 +46,14 @@ def connected_components(rows: DataFrame, member: DataFrame, max_rounds: int = 1
             "row_no", F.least("label", F.coalesce("nl", "label")).alias("label"),
             (F.coalesce("nl", "label") < F.col("label")).alias("_changed"),
         )
-        new = S.materialize(new, f"{work}/labels-{round_no}")
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
+        # The number of changed labels is observed during the write, not by another pass.
+        obs = Observation(f"changed-{round_no}")
+        path = f"{work}/labels-{round_no}"
+        new.observe(obs, F.count_if("_changed").alias("changed")).write.mode("overwrite").parquet(path)
+        changed = obs.get["changed"]
+        labels = rows.sparkSession.read.parquet(path).drop("_changed")
+        # The previous round's table was written by this job and is no longer read.
+        S.remove_own_output(rows.sparkSession, f"{work}/labels-{round_no - 1}")
         if changed == 0:
             return labels.withColumnRenamed("label", "group_id")
     raise RuntimeError("connected components did not converge")

@@ -53,10 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or _LOCAL_DIR[key]
 
 
+_MADE: set[str] = set()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one job's output, under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/flatlens-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/flatlens-work/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
 
 
 def materialize(df, path: str):
@@ -94,6 +99,21 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder inside a work folder that :func:`work_path` gave out in this process.
+
+    Refuses any other path, so nothing that came from an argument, a setting or the data
+    is ever removed.
+    """
+    if ".." in path or not any(path.startswith(made + "/") for made in _MADE):
+        raise ValueError(f"not inside a work folder of this run: {path}")
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so a local path can be checked with os.path."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -97,3 +97,26 @@ def test_hexbin_counts(spark, sf001, cleaned):
                               np.floor(np.where(use_a, av, bv)).astype(int)))).value_counts().to_dict()
     got = {(r.lattice, r.i, r.j): r.listings for r in MJ.hexbin_area_price(spark, sf001).collect()}
     assert got == keys
+
+
+def test_violin_stats(spark, sf001, cleaned):
+    got = {(r.house_type, r.market_segment, r.point): r for r in MJ.violin_stats(spark, sf001).collect()}
+    counts = cleaned.dropna(subset=["house_type"]).groupby("house_type").size()
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:6]
+    expected_keys = set()
+    for house, _n in top:
+        for seg, part in cleaned[cleaned.house_type == house].dropna(subset=["price_per_m2"]).groupby("market_segment"):
+            x = part["price_per_m2"].to_numpy(float)
+            n, s = len(x), (x.std(ddof=1) if len(x) > 1 else 0.0)
+            if n <= 1 or not s > 0:
+                continue
+            h = s * n ** (-0.2)
+            grid = np.linspace(x.min(), x.max(), 100)
+            dens = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(1) / (n * h * math.sqrt(2 * math.pi))
+            q1, med, q3 = np.quantile(x, [0.25, 0.5, 0.75])
+            for i in range(100):
+                r = got[(house, seg, i)]
+                assert close(r.x, grid[i]) and close(r.density, dens[i])
+                assert close(r.q1, q1) and close(r.median, med) and close(r.q3, q3)
+                expected_keys.add((house, seg, i))
+    assert set(got) == expected_keys

@@ -309,6 +309,19 @@ def extreme_cohorts(q6: DataFrame) -> DataFrame:
     return s.where(F.col("_k") >= 2).select("low_year", "low_median", "high_year", "high_median")
 
 
+# Russian wording of the correlation strengths and floor levels in the findings text.
+_STRENGTH_WORDS = {"weak": "слабая", "moderate": "умеренная", "strong": "сильная"}
+_FLOOR_WORDS = {P.FLOOR_FIRST: "первом этаже", P.FLOOR_MIDDLE: "средних этажах",
+                P.FLOOR_LAST: "последнем этаже"}
+
+
+def _russian(c: Column, words: dict) -> Column:
+    out = c
+    for k, v in words.items():
+        out = F.when(c == F.lit(k), F.lit(v)).otherwise(out)
+    return out
+
+
 def market_findings(q1: DataFrame, pearson: DataFrame, q3: DataFrame, q4: DataFrame,
                     q5: DataFrame, q6: DataFrame) -> DataFrame:
     """Up to six ordered findings, each present only when its answer exists."""
@@ -322,11 +335,12 @@ def market_findings(q1: DataFrame, pearson: DataFrame, q3: DataFrame, q4: DataFr
         verdict.select(F.lit(2).alias("_o"), F.lit("rooms_effect").alias("code"),
                        F.col("findings_effect").alias("subject"), F.col("pearson").alias("value"),
                        F.format_string("Связь числа комнат и цены за м² %s (r = %.2f).",
-                                       "strength", "pearson").alias("text")),
+                                       _russian(F.col("strength"), _STRENGTH_WORDS), "pearson").alias("text")),
         q3.orderBy(F.col("avg_price_kzt").desc(), "floor_level").limit(1).select(
             F.lit(3).alias("_o"), F.lit("floor_level").alias("code"),
             F.col("floor_level").alias("subject"), F.col("avg_price_kzt").alias("value"),
-            F.format_string("Дороже всего в среднем квартиры этажа %s.", "floor_level").alias("text")),
+            F.format_string("Дороже всего в среднем квартиры на %s.",
+                            _russian(F.col("floor_level"), _FLOOR_WORDS)).alias("text")),
         q4.agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 0).select(
             F.lit(4).alias("_o"), F.lit("building_type").alias("code"),
             F.lit(None).cast("string").alias("subject"), F.col("_k").cast("double").alias("value"),

@@ -7,7 +7,9 @@ as a crawler walking the pages in order would have.
 
 All operators take ``items``, the parsed page table of
 :func:`flatlens.sources.pages.extract_page_items` (cards of catalogue pages, ids of
-new-build pages), so each page is parsed once however many questions are asked of it.
+new-build pages, and a 'page' marker per successful fetch), so each page is parsed once
+however many questions are asked of it, and the stored HTML is read only by that parse:
+the other jobs read the fetch metadata columns and the markers.
 No operator orders a whole pass or crawl in one window; the walk over pages is stated with
 grouped minimums and anti-joins.
 """
@@ -34,6 +36,22 @@ def page_items(result_pages: DataFrame, origin: str = P.SITE_ORIGIN) -> DataFram
     return PG.extract_page_items(ok, origin)
 
 
+def parsed_fetches(items: DataFrame) -> DataFrame:
+    """(page_id, _parsed): fetches that had HTML and were parsed."""
+    return items.where(F.col("kind") == "page").select("page_id", F.lit(True).alias("_parsed"))
+
+
+def _failed_fetch() -> Column:
+    """A fetch failed when its status is not 200 or it was never parsed (no HTML)."""
+    return ((F.col("http_status") != 200) | F.col("http_status").isNull()
+            | F.col("_parsed").isNull())
+
+
+def _entries(items: DataFrame) -> DataFrame:
+    """Card rows and card-id rows, without the per-fetch markers."""
+    return items.where(F.col("kind").isin("card", "id"))
+
+
 def latest_fetches(result_pages: DataFrame) -> DataFrame:
     """One fetch per (crawl, pass, page_no): the latest fetched_at, then the highest page_id."""
     order = F.struct("fetched_at", "page_id")
@@ -55,12 +73,11 @@ def select_crawl_pages(result_pages: DataFrame, crawls: DataFrame, items: DataFr
     page's successor). Both are grouped minimums, combined map-side, so a pass with a very
     large share of all pages never lands in one task.
     """
-    meta = result_pages.select("page_id", "http_status", F.col("html").isNull().alias("_no_html"))
+    meta = result_pages.select("page_id", "http_status").join(parsed_fetches(items), "page_id", "left")
     chosen = latest_fetches(result_pages).join(meta, "page_id").select(
-        *PASS_KEYS, "page_no", "page_id",
-        ((F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("_no_html")).alias("_failed"),
+        *PASS_KEYS, "page_no", "page_id", _failed_fetch().alias("_failed"),
     )
-    counts = items.groupBy("page_id").agg(F.count(F.lit(1)).alias("cards"))
+    counts = _entries(items).groupBy("page_id").agg(F.count(F.lit(1)).alias("cards"))
     limits = crawls.select("crawl_id", "page_limit")
     pages = chosen.join(counts, "page_id", "left").join(limits, "crawl_id", "left")
     empty = F.coalesce(F.col("cards"), F.lit(0)) == 0
@@ -138,9 +155,12 @@ def crawl_positions(cards: DataFrame, span: int = 1024) -> DataFrame:
 
 def crawl_page_audit(result_pages: DataFrame, selected: DataFrame, items: DataFrame) -> DataFrame:
     """Per (crawl, pass): fetches, failures, refetches, counted pages and their cards."""
-    base = result_pages.groupBy(*PASS_KEYS).agg(
+    fetches = result_pages.select("page_id", *PASS_KEYS, "page_no", "http_status").join(
+        parsed_fetches(items), "page_id", "left"
+    )
+    base = fetches.groupBy(*PASS_KEYS).agg(
         F.count(F.lit(1)).alias("fetches"),
-        F.count_if(is_failed()).alias("failed"),
+        F.count_if(_failed_fetch()).alias("failed"),
         F.countDistinct("page_no").alias("distinct_pages"),
         F.max("page_no").cast("int").alias("max_page_no"),
     )
@@ -148,7 +168,7 @@ def crawl_page_audit(result_pages: DataFrame, selected: DataFrame, items: DataFr
         *PASS_KEYS
     ).agg(F.count_if(F.col("_k") > 1).alias("refetched_pages"))
     counted = selected.groupBy(*PASS_KEYS).agg(F.count(F.lit(1)).alias("counted_pages"))
-    on_pages = items.join(selected.select("page_id", *PASS_KEYS), "page_id")
+    on_pages = _entries(items).join(selected.select("page_id", *PASS_KEYS), "page_id")
     cards = on_pages.groupBy(*PASS_KEYS).agg(
         F.when(F.first("newbuild_only"), F.countDistinct("listing_id"))
         .otherwise(F.count(F.lit(1))).alias("cards")

@@ -112,6 +112,14 @@ def _page_item_batches(origin: str):
             htmls = batch.column("html").to_pylist()
             cols = {n: [] for n in names}
             for pid, nb, html in zip(ids, newbuild, htmls):
+                if html is None:
+                    continue
+                # One marker row per parsed fetch, so later jobs know which fetches succeeded
+                # without reading the stored HTML again.
+                cols["page_id"].append(pid)
+                cols["kind"].append("page")
+                for n in names[2:]:
+                    cols[n].append(None)
                 doc = html_dom.parse(html)
                 if nb:
                     for i, cid in enumerate(html_dom.card_ids(doc), start=1):
@@ -133,8 +141,9 @@ def _page_item_batches(origin: str):
 
 
 def extract_page_items(pages: DataFrame, origin: str = P.SITE_ORIGIN) -> DataFrame:
-    """Every page parsed once: listing cards of catalogue pages (kind 'card') and card ids
-    of new-build pages (kind 'id'), from columns page_id, newbuild_only, html."""
+    """Every page parsed once: listing cards of catalogue pages (kind 'card'), card ids of
+    new-build pages (kind 'id') and one row of kind 'page' per fetch with HTML, from
+    columns page_id, newbuild_only, html."""
     src = spread_for_parsing(
         pages.select(F.col("page_id").cast("long"), "newbuild_only", "html")
     )

@@ -121,7 +121,8 @@ def extract_developer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detail_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return E.detail_fetch_outcomes(_attempts(spark, folder))
+    return E.detail_fetch_outcomes(_attempts(spark, folder),
+                                   page_stages.detail_parts(spark, folder).select("attempt_id"))
 
 
 def pending_details(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,4 +40,4 @@ def page_items(spark: SparkSession, folder: str, origin: str = P.SITE_ORIGIN) ->
 def detail_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Fact pairs and owner texts of every successful detail attempt (one row per attempt)."""
     return _stage(spark, folder, tables.DETAIL_ATTEMPTS, "detail_parts",
-                  lambda a: PG.extract_detail_parts(E.successful_attempts(a)))
+                  lambda a: E.parsed_once(PG.extract_detail_parts(E.successful_attempts(a))))

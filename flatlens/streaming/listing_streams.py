@@ -119,13 +119,15 @@ ATTEMPT_FACTS_SCHEMA = T.StructType(
 def run_fact_stream(spark: SparkSession, attempts_source: str, sink: str, checkpoint: str,
                     prof: P.MarketProfile = P.DEFAULT_PROFILE) -> DataFrame:
     """Append one row per newly seen attempt: its key columns and, on success, its facts."""
-    attempts = _read(spark, attempts_source, DETAIL_ATTEMPTS_SCHEMA).dropDuplicates(["attempt_id"])
+    attempts = _read(spark, attempts_source, DETAIL_ATTEMPTS_SCHEMA)
     ok = F.coalesce((F.col("http_status") == 200) & F.col("html").isNotNull(), F.lit(False))
     meta = attempts.select("attempt_id", "listing_url", "attempt_no", "fetched_at",
                            ok.alias("succeeded"),
                            F.when(ok, F.col("html")).alias("html"))
     keep = ("attempt_id", "listing_url", "attempt_no", "fetched_at", "succeeded")
-    parts = PG.extract_detail_parts(meta, keep)
+    # Pages are parsed where they arrive; repeated deliveries (identical rows) are dropped
+    # after parsing, so the deduplication state and its shuffle carry facts, not pages.
+    parts = PG.extract_detail_parts(meta, keep).dropDuplicates(["attempt_id"])
     facts = E.detail_facts(parts, prof, keep)
     _run(facts.select(*ATTEMPT_FACTS_SCHEMA.fieldNames()), sink, checkpoint, None)
     return spark.read.schema(ATTEMPT_FACTS_SCHEMA).parquet(sink)

@@ -68,8 +68,7 @@ def extract_snippet_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _selected(spark: SparkSession, folder: str) -> DataFrame:
-    return CR.select_crawl_pages(_pages(spark, folder), _crawls(spark, folder),
-                                 page_stages.page_items(spark, folder))
+    return page_stages.selected_pages(spark, folder)
 
 
 def select_crawl_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,3 +41,25 @@ def detail_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Fact pairs and owner texts of every successful detail attempt (one row per attempt)."""
     return _stage(spark, folder, tables.DETAIL_ATTEMPTS, "detail_parts",
                   lambda a: E.parsed_once(PG.extract_detail_parts(E.successful_attempts(a))))
+
+
+def selected_pages(spark: SparkSession, folder: str, origin: str = P.SITE_ORIGIN) -> DataFrame:
+    """The counted pages of every crawl pass (one small row per page), written once.
+
+    Selection reads the page metadata several times (latest fetch, stops, gaps); writing
+    its small result lets new-build marks, cards, ingestion and audits share it.
+    """
+    pages_src = tables.table_path(folder, tables.RESULT_PAGES)
+    crawls_src = tables.table_path(folder, tables.CRAWLS)
+    key = (spark.sparkContext.applicationId, S.input_signature(spark, pages_src),
+           S.input_signature(spark, crawls_src), origin, "selected_pages")
+    path = _CACHE.get(key)
+    if path is None or not S.path_exists(spark, f"{path}/_SUCCESS"):
+        path = S.work_path(spark, "selected_pages")
+        CR.select_crawl_pages(
+            tables.read_table(spark, folder, tables.RESULT_PAGES),
+            tables.read_table(spark, folder, tables.CRAWLS),
+            page_items(spark, folder, origin),
+        ).write.mode("overwrite").parquet(path)
+        _CACHE[key] = path
+    return spark.read.parquet(path)

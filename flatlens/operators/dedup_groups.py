@@ -1,23 +1,20 @@
 """Duplicate-listing groups: connected components of rows linked by shared keys.
 
 Rows are linked by a shared URL (other than the bare host), a shared listing id, or the same
-non-NULL (price, area, address). Instead of emitting every pair of rows that share a key,
-rows and keys form a bipartite graph and labels propagate through the keys: each key takes
-the smallest label of its rows, then each row the smallest label of its keys, until no
-label changes. Both steps are aggregates combined map-side, so a key shared by a large
-share of all rows costs one row per task before the shuffle. Each round's labels are
-written under the session's checkpoint folder and read back, so the lineage stays one
-round long and a lost executor costs at most one round; the previous round's table is then
-deleted, so the work folder holds at most two rounds.
+non-NULL (price, area, address). Instead of emitting every pair of rows that share a key, each
+row is linked to the first row of each of its keys, which connects the same rows with one link
+per row and key. The components of these links are found in a number of rounds that grows with
+the logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens import profile as P
 from flatlens import session as S
+from flatlens.operators.components import components
 
 
 def memberships(rows: DataFrame, bare_url: str = P.SITE_ORIGIN) -> DataFrame:
@@ -34,33 +31,19 @@ def memberships(rows: DataFrame, bare_url: str = P.SITE_ORIGIN) -> DataFrame:
     return keys.select("row_no", F.explode("_k").alias("key")).where(F.col("key").isNotNull())
 
 
-def connected_components(rows: DataFrame, member: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(rows: DataFrame, member: DataFrame) -> DataFrame:
     """(row_no, group_id): the smallest row_no of each row's component."""
     work = S.work_path(rows.sparkSession, "components")
-    member = S.materialize(member, f"{work}/members")
-    labels = S.materialize(rows.select("row_no", F.col("row_no").alias("label")), f"{work}/labels-0")
-    for round_no in range(1, max_rounds + 1):
-        key_label = member.join(labels, "row_no").groupBy("key").agg(F.min("label").alias("kl"))
-        via_keys = member.join(key_label, "key").groupBy("row_no").agg(F.min("kl").alias("nl"))
-        new = labels.join(via_keys, "row_no", "left").select(
-            "row_no", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.coalesce("nl", "label") < F.col("label")).alias("_changed"),
-        )
-        # The number of changed labels is observed during the write, not by another pass.
-        obs = Observation(f"changed-{round_no}")
-        path = f"{work}/labels-{round_no}"
-        new.observe(obs, F.count_if("_changed").alias("changed")).write.mode("overwrite").parquet(path)
-        changed = obs.get["changed"]
-        labels = rows.sparkSession.read.parquet(path).drop("_changed")
-        # The previous round's table was written by this job and is no longer read.
-        S.remove_own_output(rows.sparkSession, f"{work}/labels-{round_no - 1}")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError("connected components did not converge")
+    first = S.materialize(member.groupBy("key").agg(F.min("row_no").alias("first")), f"{work}/keys")
+    links = member.join(first, "key").select(F.col("row_no").alias("a"), F.col("first").alias("b"))
+    found = components(links).withColumnRenamed("id", "row_no")
+    return rows.select("row_no").join(found, "row_no", "left").select(
+        "row_no", F.coalesce("component_id", "row_no").alias("group_id"))
 
 
 def duplicate_listing_groups(rows: DataFrame) -> DataFrame:
     """(row_no, group_id, group_size) for every row; group_id is the component's smallest row_no."""
     groups = connected_components(rows, memberships(rows))
+    groups = S.materialize(groups, S.work_path(rows.sparkSession, "groups"))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("row_no", "group_id", "group_size")

@@ -5,6 +5,8 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from flatlens.operators import dedup_groups as DG
 from flatlens.operators import features as FE
 from flatlens.operators import statistics as ST
@@ -61,6 +63,15 @@ def test_duplicate_groups_match_union_find(spark):
     assert got == union_find_groups(rows)
 
 
+def test_long_chain_is_one_group(spark):
+    """5,000 rows, each linked to the next only: over its URL or its id in turn."""
+    n = 5000
+    rows = [(i, f"u{i // 2}", f"i{(i + 1) // 2}", None, None, None) for i in range(n)]
+    df = spark.createDataFrame(rows, "row_no long, listing_url string, listing_id string, price_kzt long, area_m2 double, address string")
+    got = DG.duplicate_listing_groups(df).agg(F.max("group_id"), F.min("group_size"), F.count("row_no")).first()
+    assert tuple(got) == (0, n, n)
+
+
 def test_spearman_small_case(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0), (3, 4.0)], "rooms int, price_per_m2 double")
     row = ST.spearman_pair(df, "rooms", "price_per_m2", 4).first()

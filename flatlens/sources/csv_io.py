@@ -1,13 +1,14 @@
 """CSV interchange for listing tables.
 
 Reading: headed UTF-8 files (a leading byte-order mark is dropped), quoted fields may hold
-commas, doubled quotes and new lines, and the usual missing-value tokens read as NULL.
-Columns are matched by header name and every value stays text. Because quoted new lines
-make a file unsplittable, each file is read whole by one task; large exports should be
-many files. The stable row order is (file name, position in file).
+commas, doubled quotes and new lines, and the usual missing-value tokens read as NULL. Every
+value stays text. Columns are found by the header of their own file, in any order and letter
+case, so exports of different layouts can lie in one folder. Because quoted new lines make a
+file unsplittable, each file is read whole by one task; large exports should be many files.
+The stable row order is (file name, position in file).
 
 Writing: header in every part file, minimal quoting with doubled quotes, NULL as an empty
-field, replacing the target folder.
+field, whole numbers without a fraction, replacing the target folder.
 """
 
 from __future__ import annotations
@@ -16,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "-nan", "NULL", "null", "None", "<NA>", "#N/A")
-BOM = "﻿"
+BOM = "\ufeff"
+
+
+#: Fields read per line; a wider file loses the fields beyond.
+MAX_FIELDS = 64
 
 
 def read_listings_csv(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -25,43 +30,43 @@ def read_listings_csv(spark: SparkSession, path: str, columns) -> DataFrame:
     ``row_no`` counts from 0 across files in file-name order, then line order. Absent
     columns are NULL.
     """
-    raw = (
-        spark.read.option("header", True)
+    names = [f"_c{i}" for i in range(MAX_FIELDS)]
+    lines = (
+        spark.read.schema(", ".join(f"{n} string" for n in names))
+        .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("quote", '"')
-        .option("inferSchema", False)
         .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
         .csv(path)
+        .select(F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_id"),
+                F.array(*names).alias("_fields"))
     )
-    renamed = raw.toDF(*[c.lstrip(BOM) for c in raw.columns])
-    present = set(renamed.columns)
-    with_pos = renamed.select(
-        F.input_file_name().alias("_file"),
-        F.monotonically_increasing_id().alias("_id"),
-        *[
-            (F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) if c in present else F.lit(None))
-            .cast("string").alias(c)
-            for c in columns
-        ],
-    )
-    files = with_pos.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    files = files.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
-    )
-    out = with_pos.join(F.broadcast(files.select("_file", "_first", "_offset")), "_file")
-    return out.select(
-        (F.col("_offset") + F.col("_id") - F.col("_first")).cast("long").alias("row_no"), *columns
-    )
+    # The first line of a file is its header; the others are numbered after those of earlier files.
+    files = lines.groupBy("_file").agg(F.min("_id").alias("_first"), (F.count(F.lit(1)) - 1).alias("_n"),
+                                       F.min_by("_fields", "_id").alias("_header"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    header = F.transform("_header", lambda h: F.lower(F.trim(F.ltrim(h, F.lit(BOM)))))
+    places = F.array(*[F.array_position(F.filter(header, lambda h: h.isNotNull()), c.lower()) for c in columns])
+    files = files.select("_file", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                         places.alias("_places"))
+    rows = lines.join(files, "_file").where("_id > _first")
+    values = [F.try_element_at("_fields", F.nullif(F.col("_places")[i], F.lit(0)).cast("int")) for i in range(len(columns))]
+    return rows.select((F.col("_offset") + F.col("_id") - F.col("_first") - 1).alias("row_no"),
+                       *[F.when(~v.isin(*NULL_TOKENS), v).alias(c) for v, c in zip(values, columns)])
+
+
+def _plain_number(c: str):
+    """A double as text: whole numbers without a fraction or exponent, others so that they read back."""
+    x = F.col(c)
+    return F.when((x == F.rint(x)) & (F.abs(x) < 1e15), x.cast("long").cast("string")).otherwise(x.cast("string"))
 
 
 def write_listings_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with headed CSV part files (NULL as an empty field)."""
+    doubles = {f.name: _plain_number(f.name) for f in df.schema if f.dataType.typeName() in ("double", "float")}
     (
-        df.write.mode("overwrite")
+        df.withColumns(doubles).write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -144,14 +144,17 @@ class _Builder(HTMLParser):
             self.stack[-1].children.append(data)
 
 
+    def parse_marked_section(self, i, report=1):
+        """Any ``<![...`` up to the next ``>`` is a comment, as in browsers."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
+
 def parse(html: str | None) -> Node:
     b = _Builder()
     if html:
-        try:
-            b.feed(html)
-            b.close()
-        except (AssertionError, ValueError):
-            pass
+        b.feed(html)
+        b.close()
     return b.root
 
 

@@ -23,3 +23,19 @@ def test_round_trip_keeps_null_and_empty_apart(spark, tmp_path):
                           [("row_no", "long"), ("a", "string"), ("b", "string"), ("n", "long"),
                            ("x", "double"), ("f", "boolean")]])
     assert sorted(typed.collect()) == sorted(r for r in df.collect() if r.row_no > 1)
+
+
+def test_columns_are_found_by_the_header_of_their_own_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\ufefftitle,price_kzt\n"one, ""1""",10\ntwo,NA\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text("Price_KZT,Listing_ID,Title\n30,7,\"three\n3\"\n", encoding="utf-8")
+    rows = csv_io.read_listings_csv(spark, str(tmp_path), ["title", "price_kzt", "listing_id", "rooms"])
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        (0, 'one, "1"', "10", None, None), (1, "two", None, None, None), (2, "three\n3", "30", "7", None)]
+
+
+def test_whole_numbers_are_written_plainly(spark, tmp_path):
+    out = tmp_path / "csv"
+    df = spark.createDataFrame([(12345678.0, 54.0, 7), (0.5, None, 8)], "a double, b double, n long").coalesce(1)
+    csv_io.write_listings_csv(df, str(out))
+    text = next(out.glob("part-*.csv")).read_text(encoding="utf-8")
+    assert text.splitlines() == ["a,b,n", "12345678,54,7", "0.5,,8"]

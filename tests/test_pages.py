@@ -87,3 +87,11 @@ def test_rendered_pages_round_trip(spark):
     df = spark.createDataFrame(pages, "page_id long, html string")
     got = sorted(tuple(r) for r in PG.extract_cards(df, ORIGIN).collect())
     assert got == sorted(expected)
+
+
+def test_unknown_declaration_between_cards_loses_nothing():
+    # A made-up broken page: browsers read the declaration as a comment.
+    card = '<div class="a-card" data-id="{0}"><a class="a-card__title" href="/{0}">t</a><div class="a-card__price">{0}</div></div>'
+    page = card.format(1) + "<![foo bar]>" + card.format(2) + "<![if x]><!weird>" + card.format(3)
+    assert html_dom.card_ids(html_dom.parse(page)) == ["1", "2", "3"]
+    assert len(html_dom.listing_cards(html_dom.parse(page), "")) == 3

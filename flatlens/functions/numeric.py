@@ -13,9 +13,7 @@ from flatlens.functions.text import strip_ws
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-_LONG_BOUND = 9.2e18
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 
 
@@ -35,14 +33,13 @@ def parse_decimal(c) -> Column:
 
 
 def parse_whole_long(c) -> Column:
-    """Trimmed decimal text that is a whole number fitting a 64-bit integer, else NULL."""
+    """Trimmed decimal text that is a whole number fitting a 64-bit integer, else NULL.
+
+    The text is read as a decimal, so all nineteen digits of a long survive.
+    """
     t = strip_ws(_col(c))
-    direct = t.try_cast("long")
-    d = parse_decimal(c)
-    via_double = F.when(
-        (d == F.rint(d)) & (F.abs(d) < F.lit(_LONG_BOUND)), d.cast("long")
-    )
-    return F.when(t.rlike(INTEGER_PATTERN), direct).otherwise(via_double)
+    d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)"))
+    return F.when(d == F.floor(d), F.floor(d).try_cast("long"))
 
 
 def parse_whole_int(c) -> Column:

@@ -606,25 +606,16 @@ CORRELATION_VERDICT_SQL = (
 
 # ------------------------------------------------------ text rules and layouts
 def newbuild_rules_sql(description: str, title: str) -> str:
-    """The ordered new-build text rules; RE2 needs explicit Unicode space and word classes."""
-    d = f"lower(coalesce({description}, ''))"
-    blob = f"({d} || ' ' || lower(coalesce({title}, '')))"
-    ws = f"[{_WS}]"
-    old = (f"(regexp_matches({d}, 'панельный дом,{ws}*19[0-8][0-9]') "
-           f"OR regexp_matches({d}, 'кирпичный дом,{ws}*19[0-6][0-9]'))")
-    developer = f"(contains({blob}, 'от застройщика') OR contains({blob}, 'новостро'))"
-    names_complex = (f"(contains({d}, 'жил. комплекс') OR regexp_matches({d}, '(^|[^\\pL\\pN_])жк{ws}') "
-                     f"OR contains({d}, 'жк «'))")
-
-    def latest(pattern: str) -> str:
-        return (f"coalesce(list_max(CAST(regexp_extract_all({d}, '({pattern}){ws}*г\\.п', 1) "
-                "AS INTEGER[])), 0)")
-
+    """New-build status from text: old houses, then developers' words, then the latest year."""
+    text, space = f"lower(coalesce({description}, ''))", f"[{_WS}]"
+    latest = f"coalesce(list_max(regexp_extract_all({text}, '(20[0-9][0-9]){space}*г\\.п', 1)), '0')::INTEGER"
+    old_house = f"панельный дом,{space}*19[0-8]|кирпичный дом,{space}*19[0-6]"
+    complex_named = f"жил\\. комплекс|(^|[^\\pL\\pN_])жк{space}|жк «"
     return (
-        f"(CASE WHEN {old} THEN false WHEN {developer} THEN true "
-        f"WHEN {names_complex} AND {latest('20[0-9][0-9]')} >= 2015 THEN true "
-        f"WHEN {latest('20[2-9][0-9]|201[6-9]')} >= 2016 AND NOT contains({d}, 'панельный дом, 19') "
-        "THEN true ELSE false END)"
+        f"(NOT regexp_matches({text}, '({old_house})[0-9]') AND ("
+        f"regexp_matches(concat_ws(' ', {text}, lower({title})), 'от застройщика|новостро') "
+        f"OR {latest} >= CASE WHEN regexp_matches({text}, '{complex_named}') THEN 2015 "
+        f"WHEN contains({text}, 'панельный дом, 19') THEN 9999 ELSE 2016 END))"
     )
 
 

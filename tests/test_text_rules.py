@@ -66,6 +66,22 @@ def test_snippet_facts(spark):
     assert rows[4]["build_year"] is None
 
 
+def test_no_break_spaces_count_as_white_space(spark):
+    title, about = "3-комнатная квартира · 54,5\u00a0м² · 3\u00a0/\u00a012\u00a0этаж", (
+        "жил.\u00a0комплекс\u00a0Alpha, панельный\u00a0дом, 1999\u00a0г.п., потолки\u00a02.7\u00a0м, санузел\u00a0совмещенный")
+    df = spark.createDataFrame([(title, about)], "t string, d string")
+    f = T.snippet_facts("d")
+    assert tuple(df.select(T.parse_title_area("t"), T.parse_title_floor("t")).first()) == (54.5, "3 из 12")
+    assert tuple(df.select(*f.values()).first()) == (1999, "Alpha", "панельный", 2.7, "совмещенный")
+
+
+def test_first_fact_of_each_kind_wins(spark):
+    about = "1975 гп, 2001 г.п. ЖК Old, ЖК «New», блочный дом, кирпичный дом, потолки 9 м, 12 с/у, санузел раздельный"
+    f = T.snippet_facts("d")
+    row = spark.createDataFrame([(about,)], "d string").select(*f.values()).first()
+    assert tuple(row) == (1975, "New", "блочный", None, "раздельный")
+
+
 def test_detail_values(spark):
     pairs = [("ceiling_height", "2,75 м"), ("ceiling_height", "270 см"), ("build_year", "2031"),
              ("build_year", "2032"), ("bathroom", "нет"), ("house_type", "Монолитный дом"),
@@ -86,6 +102,10 @@ def test_infer_newbuild(spark):
         ("2016 гп", None, False),
         (None, "Новостройка у парка", True),
         ("кирпичный дом, 1965 г.п. новостройка", None, False),
+        ("кирпичный дом, 1975 г.п. новостройка", None, True),
+        ("панельный дом, 1995 г.п., 2018 г.п.", None, False),
+        ("панельный дом, 1995 г.п., жил. комплекс B, 2018 г.п.", None, True),
+        ("ЖК\u00a0Alpha 2015\u00a0г.п", None, True),
     ]
     df = spark.createDataFrame(cases, "d string, t string, e boolean")
     got = [r[0] for r in df.select(T.infer_newbuild("d", "t")).collect()]
@@ -111,6 +131,11 @@ def test_numeric_parsing(spark):
     assert doubles == [123.0, 42.0, None, None, None, 1000.0, 2.5, None, None, -7.0, None]
 
 
+def test_long_integers_keep_all_digits(spark):
+    df = spark.createDataFrame([(t,) for t in ("9007199254740993.0", "9223372036854775807", "9223372036854775808", "1e3", "1.5")], "t string")
+    assert [r[0] for r in df.select(N.parse_whole_long("t")).collect()] == [9007199254740993, 9223372036854775807, None, 1000, None]
+
+
 def test_text_nulls(spark):
     got = one_col(spark, [" nan ", "NaN", "None", "none", "\t", " a  b "], T.normalize_text_null)
     assert got == [None, "NaN", None, "none", None, "a  b"]

@@ -71,7 +71,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        model = json.loads(definition)["model"]
+        parts = json.loads(definition)
+        model = parts["model"]
+        # Joins encode text that is already normalised; doing it again could compose new characters.
+        self.normalised = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
         if not model.get("end_of_word_suffix") or model.get("continuing_subword_prefix"):
             raise ValueError("the tokenizer must mark the ends of words and nothing else")
         suffix, byte_of = model["end_of_word_suffix"], _byte_of_letter()
@@ -117,7 +120,7 @@ class Encoder:
             a, b = min(a, len(left)), min(b, len(right))
             window = b"".join([self.bytes[i] for i in left[-a:] + right[:b]])
             try:
-                ids = self._encode(window.decode("utf-8"))
+                ids = self.normalised.encode(window.decode("utf-8"), add_special_tokens=False).ids
             except UnicodeDecodeError:  # a token may end inside a character
                 ids = []
             same_left = a == len(left) or bool(ids) and ids[0] == left[-a]

@@ -2,8 +2,7 @@
 
 Normalised lines are exploded and hashed, documents are counted per hash, and the documents are
 then put together again from the lines that stay, in their old order. Only hashes are shuffled
-for the counts; a document's text moves once, and only if the list of lost lines is too large to
-send to every task. One line may stand in a third of all documents: its count is combined in
+for the counts; a document's text moves once, to meet the list of the lines it loses. One line may stand in a third of all documents: its count is combined in
 every task first, and the join that hands out the verdict is one that Spark can split.
 """
 
@@ -65,7 +64,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.drop("n_lines", "n_dropped")
     keyed = T.keyed_texts(docs, id_col, text_col)
     lost = T.staged(_shared_lines(keyed, min_chars, min_docs), "lost-lines").withColumnRenamed("doc_id", "_lost_by")
-    joined = docs.join(lost, docs[id_col] == lost["_lost_by"], "left").drop("_lost_by")
+    # A sort-merge join at every size: the work then grows in step with the documents.
+    joined = docs.join(lost.hint("merge"), docs[id_col] == lost["_lost_by"], "left").drop("_lost_by")
     text_at, lost_at = docs.columns.index(text_col), len(docs.columns)
 
     def run(batches):

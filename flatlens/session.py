@@ -7,6 +7,7 @@ gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -64,6 +65,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return path
 
 
+def lasting_path(spark: SparkSession, name: str, *inputs: str) -> str:
+    """A folder path that stays the same for the same inputs, so later runs find earlier work.
+
+    With ``spark.checkpoint.dir`` set it outlives the session. A single input file counts as
+    another input once it is replaced; a folder is expected to grow and keeps its path.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    states = [input_signature(spark, p) if is_file(spark, p) else p for p in inputs]
+    digest = hashlib.sha256(repr(states).encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/flatlens-work/{name}-{digest}"
+
+
 def materialize(df, path: str):
     """Write ``df`` as Parquet at ``path`` and return the table read back (cuts lineage)."""
     df.write.mode("overwrite").parquet(path)
@@ -114,18 +127,31 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so a local path can be checked with os.path."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one file, in whatever store it lies."""
+    fs, jpath = _file_system(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """Number of the last batch that a stream with this checkpoint folder finished; -1 if none."""
+    fs, commits = _file_system(spark, f"{checkpoint}/commits")
+    if not fs.exists(commits):
+        return -1
+    names = [status.getPath().getName() for status in fs.listStatus(commits)]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
 def input_signature(spark: SparkSession, path: str) -> tuple:
     """(path, length, modification time) of an input, used to key reusable stage outputs."""
     jvm = spark.sparkContext._jvm
@@ -142,7 +168,7 @@ __all__ = [
     "local_session",
     "checkpoint_root",
     "work_path",
-    "local_path",
+    "lasting_path",
     "path_exists",
     "input_signature",
 ]

@@ -12,14 +12,13 @@ seen, kept in the checkpoint's state store.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatlens import profile as P
 from flatlens.operators import enrichment as E
+from flatlens.session import is_file
 from flatlens.sources import pages as PG
 
 RESULT_PAGES_SCHEMA = T.StructType(
@@ -49,16 +48,16 @@ CARD_STREAM_COLUMNS = ("page_id", "card_no", "listing_id", "title", "price_text"
 ATTEMPT_COLUMNS = ("attempt_id", "listing_url", "attempt_no", "fetched_at", "http_status", "error")
 
 
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """A file-source path: a folder as is; a single file as a glob matching only itself."""
     p = path.rstrip("/")
-    if os.path.isfile(p) and not any(ch in p for ch in "*?[{"):
+    if not any(ch in p for ch in "*?[{") and is_file(spark, p):
         return p[:-1] + "[" + p[-1] + "]"
     return p
 
 
 def _read(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(stream_source(source))
+    return spark.readStream.schema(schema).parquet(stream_source(spark, source))
 
 
 def _run(df: DataFrame, sink: str, checkpoint: str, name: str) -> None:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from flatlens.plans import stream_jobs as SJ
-from flatlens.session import work_path
+from flatlens.session import last_batch, lasting_path, work_path
 from flatlens.sources import tables
 from flatlens.streaming import listing_streams as LS
 
@@ -60,3 +60,17 @@ def test_card_stream_equals_batch(spark, sf0001):
     batch = PJ.extract_listing_cards(spark, sf0001).drop("description").collect()
     assert sorted(tuple(r) for r in streamed) == sorted(tuple(r) for r in batch)
     assert work_path(spark, "x") != work_path(spark, "x")
+
+
+def _files(folder):
+    return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns for d, _, names in os.walk(folder) for n in names}
+
+
+def test_second_run_reads_and_writes_nothing(spark, sf0001):
+    source = tables.table_path(sf0001, tables.DETAIL_ATTEMPTS)
+    first = sorted(tuple(r) for r in SJ.resume_enrichment(spark, sf0001).collect())
+    work = lasting_path(spark, "enrichment", source).removeprefix("file:")
+    batch, before = last_batch(spark, f"{work}/checkpoint"), _files(work)
+    again = sorted(tuple(r) for r in SJ.resume_enrichment(spark, sf0001).collect())
+    assert again == first and before and _files(work) == before
+    assert last_batch(spark, f"{work}/checkpoint") == batch >= 0

@@ -14,6 +14,7 @@ from flatlens import profile as P
 from flatlens.functions import numeric as N
 from flatlens.functions import text as T
 from flatlens.operators import cleaning as C
+from flatlens.operators.price_history import price_periods
 from flatlens.operators.scalars import scalar
 from flatlens.plans import cleaning as PC
 from flatlens.sources import tables
@@ -255,3 +256,10 @@ def approx_trim_bounds(spark: SparkSession, folder: str, accuracy: int = 100000)
     )
     return kept.select(scalar(b, "n").alias("n"), scalar(b, "p01").alias("p01"),
                        scalar(b, "p99").alias("p99"), "kept")
+
+
+def listing_price_history(spark: SparkSession, folder: str, prof: P.MarketProfile = P.DEFAULT_PROFILE) -> DataFrame:
+    """Each listing's asking price through the successive exports: cuts, rises and the current price."""
+    priced = _rows(spark, folder).select(
+        "listing_id", "row_no", N.parse_whole_long("price_kzt").alias("price_kzt"))
+    return price_periods(priced.where((F.col("price_kzt") > 0) & (F.col("price_kzt") <= prof.max_price)))

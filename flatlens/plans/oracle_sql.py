@@ -162,6 +162,21 @@ COERCE_NUMERIC_SQL = (
     f"SELECT row_no, {whole_long_sql('price_kzt')} AS price_kzt, {decimal_sql('area_m2')} AS area_m2, "
     f"{whole_int_sql('rooms')} AS rooms FROM listing_rows"
 )
+LISTING_PRICE_HISTORY_SQL = f"""
+WITH priced AS (
+  SELECT listing_id, row_no, price_kzt,
+    row_number() OVER (PARTITION BY listing_id ORDER BY row_no)
+    - row_number() OVER (PARTITION BY listing_id, price_kzt ORDER BY row_no) AS island
+  FROM (SELECT listing_id, row_no, {whole_long_sql('price_kzt')} AS price_kzt FROM listing_rows)
+  WHERE price_kzt > 0 AND price_kzt <= 1000000000),
+periods AS (
+  SELECT listing_id, price_kzt, min(row_no) AS first_row_no, max(row_no) AS last_row_no, count(*) AS sightings
+  FROM priced GROUP BY listing_id, price_kzt, island)
+SELECT listing_id, row_number() OVER w AS period, price_kzt, first_row_no, last_row_no, sightings,
+  lead(price_kzt) OVER w IS NULL AS is_current,
+  100.0::DOUBLE * (price_kzt - lag(price_kzt) OVER w) / lag(price_kzt) OVER w AS change_pct
+FROM periods WINDOW w AS (PARTITION BY listing_id ORDER BY first_row_no)
+"""
 NULL_OUT_OF_RANGE_SQL = (
     f"SELECT row_no, CASE WHEN {whole_int_sql('build_year')} BETWEEN 1900 AND 2031 "
     f"THEN {whole_int_sql('build_year')} END AS build_year, "

@@ -20,6 +20,7 @@ CASES = {
     "completeness_profile": (LJ.completeness_profile, O.COMPLETENESS_PROFILE_SQL),
     "pending_details": (PJ.pending_details, O.PENDING_DETAILS_SQL),
     "detail_fetch_outcomes": (PJ.detail_fetch_outcomes, O.DETAIL_FETCH_OUTCOMES_SQL),
+    "listing_price_history": (LJ.listing_price_history, O.LISTING_PRICE_HISTORY_SQL),
     "price_tier": (MJ.price_tier, O.PRICE_TIER_SQL),
     "area_band": (MJ.area_band, O.AREA_BAND_SQL),
     "collapse_rare_house_type": (MJ.collapse_rare_house_type, O.COLLAPSE_RARE_HOUSE_TYPE_SQL),

@@ -125,19 +125,16 @@ def detail_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_details(spark: SparkSession, folder: str) -> DataFrame:
-    return E.pending_details(_listings(spark, folder), _attempts(spark, folder))
+    return E.pending_details(_listings(spark, folder), page_stages.tried_urls(spark, folder))
 
 
 def url_facts(spark: SparkSession, folder: str) -> DataFrame:
-    facts = E.detail_facts(page_stages.detail_parts(spark, folder))
-    return E.facts_per_url(facts, _attempts(spark, folder))
+    return page_stages.url_details(spark, folder).where("succeeded").drop("succeeded")
 
 
 def enrich_missing_facts(spark: SparkSession, folder: str) -> DataFrame:
-    attempts = _attempts(spark, folder)
     listings = _listings(spark, folder).select("row_no", "listing_url", *P.FACT_COLUMNS, "detail_fetched")
-    tried = attempts.select("listing_url").distinct()
-    return E.enrich_missing_facts(listings, url_facts(spark, folder), tried)
+    return E.enrich_missing_facts(listings, page_stages.url_details(spark, folder))
 
 
 def _flag_text(flag):
@@ -185,16 +182,5 @@ def ingest_listings(spark: SparkSession, folder: str, prof: P.MarketProfile = P.
     )
     if not fetch_details:
         return raw
-    attempts = _attempts(spark, folder)
-    tried = attempts.select("listing_url").distinct()
-    enriched = E.enrich_missing_facts(
-        raw.withColumn("row_no", F.struct("crawl_id", "page_no", "card_no")),
-        url_facts(spark, folder), tried,
-    )
-    return raw.drop(*P.FACT_COLUMNS, "detail_fetched").join(
-        enriched.select(F.col("row_no.crawl_id").alias("crawl_id"),
-                        F.col("row_no.page_no").alias("page_no"),
-                        F.col("row_no.card_no").alias("card_no"), *P.FACT_COLUMNS,
-                        _flag_text(F.col("detail_fetched")).alias("detail_fetched")),
-        ["crawl_id", "page_no", "card_no"],
-    )
+    enriched = E.enrich_missing_facts(raw, page_stages.url_details(spark, folder))
+    return enriched.withColumn("detail_fetched", _flag_text(F.col("detail_fetched")))

@@ -9,6 +9,7 @@ reused while its source file is unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlens import profile as P
 from flatlens import session as S
@@ -17,6 +18,7 @@ from flatlens.operators import enrichment as E
 from flatlens.sources import pages as PG
 from flatlens.sources import tables
 
+ATTEMPT_KEYS = ("attempt_id", "listing_url", "attempt_no", "fetched_at")
 _CACHE: dict[tuple, str] = {}
 
 
@@ -40,7 +42,23 @@ def page_items(spark: SparkSession, folder: str, origin: str = P.SITE_ORIGIN) ->
 def detail_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Fact pairs and owner texts of every successful detail attempt (one row per attempt)."""
     return _stage(spark, folder, tables.DETAIL_ATTEMPTS, "detail_parts",
-                  lambda a: E.parsed_once(PG.extract_detail_parts(E.successful_attempts(a))))
+                  lambda a: E.parsed_once(PG.extract_detail_parts(E.successful_attempts(a), ATTEMPT_KEYS)))
+
+
+def tried_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every URL with a stored detail attempt."""
+    return _stage(spark, folder, tables.DETAIL_ATTEMPTS, "tried_urls",
+                  lambda attempts: attempts.select("listing_url").distinct())
+
+
+def url_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts of every URL with a stored detail attempt, successful or not."""
+    def build(attempts: DataFrame) -> DataFrame:
+        facts = E.detail_facts(detail_parts(spark, folder), keep=ATTEMPT_KEYS).drop("developer_source")
+        tried = attempts.select(*ATTEMPT_KEYS, F.lit(False).alias("succeeded"))
+        return E.details_per_url(facts.withColumn("succeeded", F.lit(True)).unionByName(tried, allowMissingColumns=True))
+
+    return _stage(spark, folder, tables.DETAIL_ATTEMPTS, "url_details", build)
 
 
 def selected_pages(spark: SparkSession, folder: str, origin: str = P.SITE_ORIGIN) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flatlens import profile as P
 from flatlens import session as S
+from flatlens.operators import enrichment as E
 from flatlens.sources import tables
 from flatlens.streaming import listing_streams as LS
 
@@ -45,9 +46,8 @@ def resume_enrichment_into(spark: SparkSession, attempts_source: str, listings:
     facts = LS.run_fact_stream(spark, attempts_source, f"{work}/attempt_facts", checkpoint, prof)
     state = f"{work}/tables/{listings_version}-{S.last_batch(spark, checkpoint)}"
     if not S.path_exists(spark, f"{state}/enriched/_SUCCESS"):
-        url_facts, enriched = LS.enrich_from_fact_table(listings, facts)
-        url_facts.write.mode("overwrite").parquet(f"{state}/url_facts")
-        enriched.write.mode("overwrite").parquet(f"{state}/enriched")
+        details = S.materialize(E.details_per_url(facts), f"{state}/url_facts")
+        E.enrich_missing_facts(listings, details).write.mode("overwrite").parquet(f"{state}/enriched")
     return spark.read.parquet(f"{state}/enriched")
 
 

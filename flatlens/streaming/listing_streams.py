@@ -128,15 +128,3 @@ def run_fact_stream(spark: SparkSession, attempts_source: str, sink: str, checkp
     facts = E.detail_facts(parts, prof, keep)
     _run(facts.select(*ATTEMPT_FACTS_SCHEMA.fieldNames()), sink, checkpoint, None)
     return spark.read.schema(ATTEMPT_FACTS_SCHEMA).parquet(sink)
-
-
-def enrich_from_fact_table(listings: DataFrame, attempt_facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-URL facts, enriched listings) from the accumulated attempt-fact table."""
-    ok = attempt_facts.where(F.col("succeeded"))
-    order = F.struct("attempt_no", "fetched_at", "attempt_id")
-    url_facts = ok.groupBy("listing_url").agg(
-        F.min_by(F.struct(*P.FACT_COLUMNS), order).alias("f")
-    ).select("listing_url", "f.*")
-    tried = attempt_facts.select("listing_url").distinct()
-    enriched = E.enrich_missing_facts(listings, url_facts, tried)
-    return url_facts, enriched

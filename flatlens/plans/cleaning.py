@@ -9,13 +9,15 @@ session the written table is reused as long as the source files are unchanged.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens import profile as P
 from flatlens import session as S
 from flatlens.operators import cleaning as C
-from flatlens.sources import tables
+from flatlens.sources import csv_io, tables
 
 # Columns of the cleaned listing table, in order.
 CLEAN_COLUMNS = (
@@ -76,16 +78,21 @@ def write_clean_stage(
     prof: P.MarketProfile = P.DEFAULT_PROFILE,
     listing_ids_present: bool = True,
 ) -> dict[str, int]:
-    """Run the cleaning plan over ``raw`` and write it to ``out_path``.
+    """Run the cleaning plan over ``raw`` and write it to ``out_path``."""
+    return write_cleaned(C.parse_listings(raw, prof, listing_ids_present), out_path, prof)
+
+
+def write_cleaned(parsed: DataFrame, out_path: str, prof: P.MarketProfile = P.DEFAULT_PROFILE) -> dict[str, int]:
+    """Clean typed listing rows and write the result to ``out_path``.
 
     Writes ``<out>/listings`` (partitioned by outcome) and ``<out>/funnel``; the row counts
     after each stage are observed during the same write, with no extra pass.
     """
-    spark = raw.sparkSession
+    spark = parsed.sparkSession
     # The first four stages end in two keep-first aggregates and two joins; the trim bounds
     # and the room median each read their result again, so it is written once beside the
     # output (durable if executors are lost) instead of being recomputed per reader.
-    first_stages = C.tag_removal_stages(C.parse_listings(raw, prof, listing_ids_present), prof)
+    first_stages = C.tag_removal_stages(parsed, prof)
     first_stages = S.materialize(first_stages, f"{out_path}/first_stages")
     tagged = C.finish_listings(C.trim_percentiles(first_stages, prof), prof)
     stored = tagged.select(*CLEAN_COLUMNS, *STORED_EXTRA).withColumn(
@@ -152,3 +159,22 @@ def rejected_listings(spark: SparkSession, folder: str,
 def funnel_table(spark: SparkSession, folder: str,
                  prof: P.MarketProfile = P.DEFAULT_PROFILE) -> DataFrame:
     return spark.read.parquet(f"{listing_stage_path(spark, folder, prof)}/funnel")
+
+
+def clean_csv_exports(spark: SparkSession, exports: str, out: str,
+                      prof: P.MarketProfile = P.DEFAULT_PROFILE) -> DataFrame:
+    """One cleaned listing table from a folder of CSV exports, old and new layout mixed.
+
+    The table is kept below ``out``, in a folder named for the state of the exports: any later
+    session gets it from there while they are unchanged, and changed exports give a new one
+    beside it. Files without listing ids get their new-build labels from the text rules.
+    """
+    state = hashlib.sha256(repr((S.input_signature(spark, exports), prof)).encode()).hexdigest()[:16]
+    path = f"{out.rstrip('/')}/{state}"
+    if not S.path_exists(spark, f"{path}/funnel/_SUCCESS"):
+        rows = csv_io.read_listings_csv(spark, exports, C.RAW_COLUMNS, origin=True)
+        rows = S.materialize(rows.withColumn("_ids", F.array_contains("header", "listing_id")).drop("header"),
+                             f"{path}/rows")
+        new, old = (C.parse_listings(rows.where(F.col("_ids") == ids).drop("_ids"), prof, ids) for ids in (True, False))
+        write_cleaned(new.unionByName(old), path, prof)
+    return cleaned_from_stage(spark, path).select(*CLEAN_COLUMNS)

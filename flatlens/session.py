@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_DIR: dict[str, str] = {}
 
@@ -153,15 +154,21 @@ def last_batch(spark: SparkSession, checkpoint: str) -> int:
 
 
 def input_signature(spark: SparkSession, path: str) -> tuple:
-    """(path, length, modification time) of an input, used to key reusable stage outputs."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """(path, length, state) of an input, used to key reusable outputs.
+
+    The state is the modification time of a file, and for a folder a hash over the names, lengths
+    and modification times of all files below it, so a rewritten inner file is noticed.
+    """
+    fs, jpath = _file_system(spark, path)
     if not fs.exists(jpath):
         return (path, -1, -1)
-    summary = fs.getContentSummary(jpath)
     status = fs.getFileStatus(jpath)
-    return (path, int(summary.getLength()), int(status.getModificationTime()))
+    if status.isFile():
+        return (path, int(status.getLen()), int(status.getModificationTime()))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = files.agg(F.coalesce(F.sum("length"), F.lit(0)),
+                      F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()
+    return (path, *state)
 
 
 __all__ = [

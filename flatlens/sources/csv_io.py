@@ -24,16 +24,18 @@ BOM = "\ufeff"
 MAX_FIELDS = 64
 
 
-def read_listings_csv(spark: SparkSession, path: str, columns) -> DataFrame:
+def read_listings_csv(spark: SparkSession, path: str, columns, origin: bool = False) -> DataFrame:
     """Read CSV exports as text columns ``columns`` (by header name) plus ``row_no``.
 
     ``row_no`` counts from 0 across files in file-name order, then line order. Absent
-    columns are NULL.
+    columns are NULL. With ``origin``, ``source_file`` and ``header`` (the lower-cased column names
+    of that file) are added.
     """
     names = [f"_c{i}" for i in range(MAX_FIELDS)]
     lines = (
         spark.read.schema(", ".join(f"{n} string" for n in names))
         .option("header", False)
+        .option("recursiveFileLookup", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("quote", '"')
@@ -46,14 +48,15 @@ def read_listings_csv(spark: SparkSession, path: str, columns) -> DataFrame:
     files = lines.groupBy("_file").agg(F.min("_id").alias("_first"), (F.count(F.lit(1)) - 1).alias("_n"),
                                        F.min_by("_fields", "_id").alias("_header"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    header = F.transform("_header", lambda h: F.lower(F.trim(F.ltrim(h, F.lit(BOM)))))
-    places = F.array(*[F.array_position(F.filter(header, lambda h: h.isNotNull()), c.lower()) for c in columns])
+    header = F.transform("_header", lambda h: F.coalesce(F.lower(F.trim(F.ltrim(h, F.lit(BOM)))), F.lit("")))
+    places = F.array(*[F.array_position(header, c.lower()) for c in columns])
     files = files.select("_file", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-                         places.alias("_places"))
+                         places.alias("_places"), header.alias("header"))
     rows = lines.join(files, "_file").where("_id > _first")
     values = [F.try_element_at("_fields", F.nullif(F.col("_places")[i], F.lit(0)).cast("int")) for i in range(len(columns))]
     return rows.select((F.col("_offset") + F.col("_id") - F.col("_first") - 1).alias("row_no"),
-                       *[F.when(~v.isin(*NULL_TOKENS), v).alias(c) for v, c in zip(values, columns)])
+                       *[F.when(~v.isin(*NULL_TOKENS), v).alias(c) for v, c in zip(values, columns)],
+                       *([F.col("_file").alias("source_file"), "header"] if origin else []))
 
 
 def _plain_number(c: str):

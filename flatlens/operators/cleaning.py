@@ -260,15 +260,6 @@ def finish_listings(df: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE) ->
     return fill_constants(df)
 
 
-def clean_tagged(raw: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE,
-                 listing_ids_present: bool = True) -> DataFrame:
-    """All raw rows, typed, with ``reject_reason`` (NULL = kept) and the derived columns."""
-    parsed = parse_listings(raw, prof, listing_ids_present)
-    tagged = tag_removal_stages(parsed, prof)
-    tagged = trim_percentiles(tagged, prof)
-    return finish_listings(tagged, prof)
-
-
 def filter_build_year_window(df: DataFrame, span: int = 2, year_end: int = 2026) -> DataFrame:
     """Rows whose build year lies in [year_end - span + 1, year_end]; NULL years fail."""
     if span < 1:

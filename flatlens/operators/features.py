@@ -174,20 +174,3 @@ def floor_ratio(cur="current_floor", tot="total_floors") -> Column:
 def has_complex(c="residential_complex") -> Column:
     v = _col(c)
     return v.isNotNull() & (T.strip_ws(v) != "")
-
-
-def with_analysis_columns(df: DataFrame) -> DataFrame:
-    """The per-row labels the market questions use (no aggregates needed)."""
-    df = market_segment(df)
-    return df.withColumns(
-        {
-            "floor_level": floor_level(),
-            "building_type": building_type(),
-            "microdistrict": T.microdistrict("address"),
-            "has_complex": has_complex(),
-            "rooms_label": rooms_label(),
-            "rooms_cat": rooms_cat(),
-            "floor_ratio": floor_ratio(),
-            "build_year_bucket": build_year_bucket(),
-        }
-    )

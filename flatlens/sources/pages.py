@@ -165,12 +165,6 @@ def _ids_batches(batches):
         yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
 
-def extract_card_ids(pages: DataFrame) -> DataFrame:
-    """(page_id, position, listing_id) of every card div with a non-empty data-id."""
-    src = spread_for_parsing(pages.select(F.col("page_id").cast("long"), "html"))
-    return src.mapInArrow(_ids_batches, ID_SCHEMA)
-
-
 _PAIR_ARROW = pa.list_(
     pa.struct([("layout", pa.string()), ("pos", pa.int32()), ("label", pa.string()),
                ("value", pa.string())])

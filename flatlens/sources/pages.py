@@ -34,14 +34,6 @@ CARD_SCHEMA = T.StructType(
 )
 CARD_FIELDS = [f.name for f in CARD_SCHEMA.fields]
 
-ID_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("listing_id", T.StringType()),
-    ]
-)
-
 PAIR_TYPE = T.ArrayType(
     T.StructType(
         [
@@ -150,21 +142,6 @@ def extract_page_items(pages: DataFrame, origin: str = P.SITE_ORIGIN) -> DataFra
     return src.mapInArrow(_page_item_batches(origin), PAGE_ITEM_SCHEMA)
 
 
-def _ids_batches(batches):
-    arrow_schema = pa.schema([("page_id", pa.int64()), ("position", pa.int32()),
-                              ("listing_id", pa.string())])
-    for batch in batches:
-        ids = batch.column("page_id").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        cols = {"page_id": [], "position": [], "listing_id": []}
-        for pid, html in zip(ids, htmls):
-            for i, cid in enumerate(html_dom.card_ids(html_dom.parse(html)), start=1):
-                cols["page_id"].append(pid)
-                cols["position"].append(i)
-                cols["listing_id"].append(cid)
-        yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
-
-
 _PAIR_ARROW = pa.list_(
     pa.struct([("layout", pa.string()), ("pos", pa.int32()), ("label", pa.string()),
                ("value", pa.string())])

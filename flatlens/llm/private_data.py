@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from flatlens.llm import tables as T
 from flatlens.llm.boosting import BoostedTrees, threshold_for
 
 KINDS = ("email", "ip", "card", "phone")
+#: Candidates judged at once, so that a long table of numbers doesn't fill the memory.
+JUDGED = 20_000
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # The same matches as without the lookbehind, but linear on long runs of digits.
@@ -31,7 +35,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_NUMBER = re.compile(r"\(?(?<![0-9A-Za-z])[0-9](?:[\x20()./_-]{0,3}[0-9]){6,18}+(?![0-9A-Za-z])")
+# Groups of digits with at most three separators between them; one run may hold several numbers.
+_RUN = re.compile(r"[0-9](?:[\x20()./_-]{0,3}[0-9]){6,}+")
+_GROUP = re.compile(r"[0-9]++")
+_BESIDE = re.compile(r"([\x20()./_-]{1,3})([0-9]++)(?:[\x20()./_-]{1,3}[0-9]++)*+")
 _SPACED_IP = re.compile(r"(?<![0-9A-Za-z])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\x20\.\x20)[0-9]{1,3}){3}(?![0-9A-Za-z])")
 _SPELLED_AT = re.compile(r"(?:\x20?[\[({]at[\])}]\x20?|\x20at\x20)[A-Za-z0-9-]+"
                          r"(?:(?:\x20?[\[({]dot[\])}]\x20?|\x20dot\x20|\.)[A-Za-z0-9-]+)+", re.IGNORECASE)
@@ -75,26 +82,40 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def candidates(text: str) -> list[tuple[int, int, int]]:
+def _numbers(text: str) -> Iterator[tuple[int, int, int]]:
+    """Phone numbers and cards from every group of digits to every later one that leaves 7 to 19
+    digits. Numbers with a wrong check digit are no cards."""
+    for run in _RUN.finditer(text):
+        groups = [m.span() for m in _GROUP.finditer(text, *run.span())]
+        if text[run.end():run.end() + 1].isalnum() and text[run.end()].isascii():
+            groups[-1] = (groups[-1][0], -1)
+        for first, (start, _) in enumerate(groups):
+            if start == run.start() and start and text[start - 1].isalnum() and text[start - 1].isascii():
+                continue
+            digits = ""
+            for at, end in groups[first:]:
+                if end < 0 or len(digits) + end - at > 19:
+                    break
+                digits += text[at:end]
+                if 7 <= len(digits) <= 13:
+                    opened = start - (text[start - 1:start] == "(" and ")" in text[start:end])
+                    yield opened - (text[opened - 1:opened] == "+"), 3, end
+                if len(digits) >= 13 and passes_luhn(digits):
+                    yield start, 2, end
+
+
+def candidates(text: str) -> Iterator[tuple[int, int, int]]:
     """(start, kind, end) of everything that might be personal data; spans may overlap."""
-    found = []
-    for match in _NUMBER.finditer(text):
-        n = len(_digits(match[0]))
-        start = match.start() + (match[0][0] == "(" and ")" not in match[0])
-        if n <= 13:
-            found.append((start, 3, match.end()))
-        if n >= 13:
-            found.append((start, 2, match.end()))
+    yield from _numbers(text)
     if "[.]" in text or "(.)" in text or " . " in text:
-        found += [(m.start(), 1, m.end()) for m in _SPACED_IP.finditer(text)]
+        yield from ((m.start(), 1, m.end()) for m in _SPACED_IP.finditer(text))
     if "dot" in text or "at]" in text or "at)" in text or "AT" in text:
         for match in _SPELLED_AT.finditer(text):
             start = match.start()
             while start and text[start - 1] in _LOCAL:
                 start -= 1
             if start < match.start():
-                found.append((start, 0, match.end()))
-    return found
+                yield start, 0, match.end()
 
 
 def describe(text: str, span: tuple[int, int, int]) -> list[float]:
@@ -102,7 +123,13 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
     start, kind, end = span
     own, before, after = text[start:end], text[max(0, start - 30):start].lower(), text[end:end + 12].lower()
     digits = _digits(own)
-    groups = re.findall(r"[0-9]+", own) or [""]
+    groups = _GROUP.findall(own) or [""]
+    # Digits next to a number: how many, how long the nearest group is, and whether it is set off
+    # like the number's own groups. The left side is read backwards.
+    inner = set(re.findall(r"(?<=[0-9])[^0-9]+(?=[0-9])", own))
+    beside = []
+    for found, way in ((_BESIDE.match(text[max(0, start - 30):start][::-1]), -1), (_BESIDE.match(text, end, end + 30), 1)):
+        beside += [len(_digits(found[0])), len(found[2]), found[1][::way] in inner] if found else [0, 0, False]
     return [
         kind, len(own), len(digits), len(groups), len(groups[0]), len(groups[-1]), max(map(len, groups)),
         own.count("."), own.count("-"), own.count(" "), own.count("/"), own.count("("), own.count("[") + own.count("{"),
@@ -111,11 +138,15 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
         1900 <= int(groups[-1] or 0) <= 2099 if len(groups[-1]) == 4 else 0,
         *(max((before.rfind(word) + 1 for word in words), default=0) for words in _HINTS.values()),
         before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in "$€£#+",
+        *beside, len(inner), own.startswith("+"), min(map(len, groups)), len(groups[1]) if len(groups) > 1 else 0,
     ]
 
 
-def example_texts(count: int, seed: int) -> list[tuple[str, int, int, int]]:
-    """Invented sentences with one span each: (text, start, end, 1 if personal data else 0)."""
+def example_texts(count: int, seed: int) -> list[tuple[str, list[tuple[int, int]], int]]:
+    """Invented sentences: (text, spans, 1 if the spans are personal data else 0).
+
+    Some cards and phone numbers stand next to another one, or to an expiry date or a short code.
+    """
     pick = random.Random(seed)
     number = lambda shape: "".join(str(pick.randint(0, 9)) if c == "9" else c for c in shape)
 
@@ -131,23 +162,41 @@ def example_texts(count: int, seed: int) -> list[tuple[str, int, int, int]]:
     def address() -> str:
         return pick.choice(("[.]", "(.)", " . ")).join(str(pick.randint(1, 254)) for _ in range(4))
 
-    phones = ("(999) 999-9999", "999-999-9999", "999.999.9999", "0999 9999999", "09 99 99 99 99", "0099 999 9999999", "999 999 999", "(099) 9999 9999")
+    def other() -> str:
+        """A look-alike; one as long as a card has a wrong check digit, or it would be a card."""
+        own = number(pick.choice(others))
+        return other() if len(_digits(own)) > 13 and passes_luhn(_digits(own)) else own
+
+    def beside(own: str, again) -> list[tuple[str, bool]]:
+        parts = [(own, True), pick.choice(((again(), True), (again(), True), (number("09/29"), False), (number("999"), False), (number("2029"), False)))]
+        return parts if parts[1][1] or pick.random() < 0.8 else parts[::-1]
+
+    phones = ("(999) 999-9999", "999-999-9999", "999.999.9999", "0999 9999999", "09 99 99 99 99", "0099 999 9999999", "999 999 999", "(099) 9999 9999", "+9 999 999 9999", "9999999999")
     others = ("99999999", "2099-09-09 09", "09.09.2099", "999/9999/99", "9999999999999999", "978-9-99-999999-9", "2019-2024", "99.99.9999 99", "9999999999", "9 999 999", "99999-999", "9 . 99 . 99 . 9")
     lead = {1: ("call me at", "my phone is", "tel:", "fax", "mobile", "card", "pay with visa", "credit card number", "write to", "mail:", "Telefon", "llame al", "contact"),
             0: ("order", "invoice no.", "version", "isbn", "since", "ticket #", "total $", "serial", "from", "date", "ref", "page")}
     plain = ("the", "of that", "and", "Haus", "para", "dans les", "were", "then", "", "it is")
+    phone = lambda: number(pick.choice(phones))
     out = []
     for _ in range(count):
         true = pick.random() < 0.5
         if true:
-            own = pick.choice((card, spelled, address, lambda: number(pick.choice(phones)), lambda: number(pick.choice(phones))))()
+            make = pick.choice((card, spelled, address, phone, phone))
+            parts = [(make(), True)]
+            if make in (card, phone) and pick.random() < 0.5:
+                shape = re.sub("[0-9]", "9", parts[0][0])
+                parts = beside(parts[0][0], card if make is card else lambda: number(shape))
         else:
-            own = pick.choice((lambda: number(pick.choice(others)), lambda: number(pick.choice(others)),
-                               lambda: pick.choice(("look", "met", "stay")) + " at " + pick.choice(("home", "work")) + "." + pick.choice(("Then", "It"))))()
+            parts = [(pick.choice((other, other, lambda: pick.choice(("look", "met", "stay")) + " at " + pick.choice(("home", "work"))
+                                   + "." + pick.choice(("Then", "It"))))(), True)]
         # Phone formats without a telling word are ambiguous, so most true examples have one.
         word = pick.choice(lead[int(true)] if pick.random() < 0.8 else plain)
-        text = f"{pick.choice(plain)} {word} "
-        out.append((text + own + pick.choice((".", ",", " ", " " + pick.choice(plain))), len(text), len(text) + len(own), int(true)))
+        text, spans = f"{pick.choice(plain)} {word} ", []
+        for no, (own, counts) in enumerate(parts):
+            text += pick.choice((" ", " ", "  ", " / ")) if no else ""
+            spans += [(len(text), len(text) + len(own))] * counts
+            text += own
+        out.append((text + pick.choice((".", ",", " ", " " + pick.choice(plain))), spans, int(true)))
     return out
 
 
@@ -155,11 +204,10 @@ def example_texts(count: int, seed: int) -> list[tuple[str, int, int, int]]:
 def trained(examples: int = 6000, precision: float = 0.97, seed: int = 3) -> tuple[BoostedTrees, tuple[float, ...]]:
     """The trees and one threshold per kind, calibrated on a third of the examples kept apart."""
     rows, labels = [], []
-    for text, start, end, true in example_texts(examples, seed):
+    for text, spans, true in example_texts(examples, seed):
         for span in candidates(text):
             rows.append(describe(text, span))
-            kind_fits = span[1] != 2 or passes_luhn(_digits(text[span[0]:span[2]]))
-            labels.append(int(true and kind_fits and span[0] <= start + 1 and span[2] >= end - 1))
+            labels.append(int(true and (span[0], span[2]) in spans))
     x, y = np.array(rows, float), np.array(labels)
     apart = np.arange(len(y)) % 3 == 0
     trees = BoostedTrees().fit(x[~apart], y[~apart])
@@ -172,15 +220,21 @@ def trained(examples: int = 6000, precision: float = 0.97, seed: int = 3) -> tup
 def private_spans(texts: list[str], trees: BoostedTrees, thresholds: tuple[float, ...]) -> list[list[tuple[int, int, int, bool]]]:
     """(start, kind, end, strict) per text, by start and kind. Added spans overlap no other span;
     of overlapping candidates the likeliest wins, then the longest."""
-    found = [strict_spans(text) for text in texts]
-    proposed = [(no, span) for no, text in enumerate(texts) for span in candidates(text)]
-    spans = [[(*span, True) for span in own] for own in found]
-    if proposed:
-        sure = trees.probability(np.array([describe(texts[no], span) for no, span in proposed], float))
-        good = [(-p, span[0] - span[2], no, span) for p, (no, span) in zip(sure, proposed) if p >= thresholds[span[1]]]
-        for _, _, no, (start, kind, end) in sorted(good):
-            if all(end <= other[0] or other[2] <= start for other in spans[no]):
-                spans[no].append((start, kind, end, False))
+    spans = [[(*span, True) for span in strict_spans(text)] for text in texts]
+    proposed = ((no, span) for no, text in enumerate(texts) for span in candidates(text))
+    good = []
+    while some := list(islice(proposed, JUDGED)):
+        sure = trees.probability(np.array([describe(texts[no], span) for no, span in some], float))
+        good += [(no, -p, span[0] - span[2], span) for p, (no, span) in zip(sure, some) if p >= thresholds[span[1]]]
+    last, taken = -1, bytearray()
+    for no, _, _, (start, kind, end) in sorted(good):
+        if no != last:
+            last, taken = no, bytearray(len(texts[no]))
+            for a, _, b, _ in spans[no]:
+                taken[a:b] = b"\1" * (b - a)
+        if taken.find(1, start, end) < 0:
+            taken[start:end] = b"\1" * (end - start)
+            spans[no].append((start, kind, end, False))
     return [sorted(own) for own in spans]
 
 

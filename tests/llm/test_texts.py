@@ -40,6 +40,17 @@ def test_candidates_are_judged_by_context(spark):
     assert right / len(fresh) > 0.85
 
 
+def test_numbers_side_by_side_are_told_apart():
+    # Made-up numbers; the cards only have a valid check digit.
+    texts = {"the 7536784127813050 4845168114407329 rest": "the <CARD> <CARD> rest",
+             "card 4111 1111 1111 1111 5500 0000 0000 0004 ok": "card <CARD> <CARD> ok",
+             "card 4111 1111 1111 1111 12/25 ok": "card <CARD> 12/25 ok",
+             "my phone is 212-555-0199 415-555-0123 ok": "my phone is <PHONE> <PHONE> ok",
+             "tel: (212) 555-0199 (415) 555-0123": "tel: <PHONE> <PHONE>"}
+    found = private_data.private_spans(list(texts), *private_data.trained())
+    assert [private_data.redacted(text, spans) for text, spans in zip(texts, found)] == list(texts.values())
+
+
 def test_main_text_leaves_the_frame_out(spark):
     page = ("<head><title>t</title></head><body><div class='site-menu menu'>Home <a href=/>a</a></div><div id=main-content><h1>Title</h1>"
             "<p>First, long, paragraph&nbsp;with <b>bold</b><br>words &amp; signs.<p>Second, one, here.<script>if (a<b) '</p>'</script>"

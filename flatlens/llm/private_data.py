@@ -40,8 +40,13 @@ _RUN = re.compile(r"[0-9](?:[\x20()./_-]{0,3}[0-9]){6,}+")
 _GROUP = re.compile(r"[0-9]++")
 _BESIDE = re.compile(r"([\x20()./_-]{1,3})([0-9]++)(?:[\x20()./_-]{1,3}[0-9]++)*+")
 _SPACED_IP = re.compile(r"(?<![0-9A-Za-z])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\x20\.\x20)[0-9]{1,3}){3}(?![0-9A-Za-z])")
-_SPELLED_AT = re.compile(r"(?:\x20?[\[({]at[\])}]\x20?|\x20at\x20)[A-Za-z0-9-]+"
-                         r"(?:(?:\x20?[\[({]dot[\])}]\x20?|\x20dot\x20|\.)[A-Za-z0-9-]+)+", re.IGNORECASE)
+# The first character stands outside the group without letter case, so that the search can skip to it.
+_SPELLED_AT = re.compile(r"[\x20\[({](?i:(?:(?<=\x20)(?:[\[({]at[\])}]\x20?|at\x20)|(?<=[\[({])at[\])}]\x20?)[A-Za-z0-9-]+"
+                         r"(?:(?:\x20?[\[({]dot[\])}]\x20?|\x20dot\x20|\.)[A-Za-z0-9-]+)+)")
+#: Words that often stand before "at" and a place, a time or a site: "more at example.com".
+_BEFORE_AT = frozenset("us me you him her them it more here there look met meet stay available online live now home page site "
+                       "is are was were be out up back read visit see find found only shop store work works start "
+                       "starts open opens closed and or".split())
 _HINTS = {
     "email": ("mail", "contact", "write", "correo", "courriel", "schreib"),
     "ip": ("ip", "host", "server", "login", "address"),
@@ -109,13 +114,12 @@ def candidates(text: str) -> Iterator[tuple[int, int, int]]:
     yield from _numbers(text)
     if "[.]" in text or "(.)" in text or " . " in text:
         yield from ((m.start(), 1, m.end()) for m in _SPACED_IP.finditer(text))
-    if "dot" in text or "at]" in text or "at)" in text or "AT" in text:
-        for match in _SPELLED_AT.finditer(text):
-            start = match.start()
-            while start and text[start - 1] in _LOCAL:
-                start -= 1
-            if start < match.start():
-                yield start, 0, match.end()
+    for match in _SPELLED_AT.finditer(text):
+        start = match.start()
+        while start and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < match.start():
+            yield start, 0, match.end()
 
 
 def describe(text: str, span: tuple[int, int, int]) -> list[float]:
@@ -127,6 +131,7 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
     # Digits next to a number: how many, how long the nearest group is, and whether it is set off
     # like the number's own groups. The left side is read backwards.
     inner = set(re.findall(r"(?<=[0-9])[^0-9]+(?=[0-9])", own))
+    name, last = re.match(r"[^\x20\[({]*", own)[0], re.split(r"[^A-Za-z0-9-]", own)[-1]
     beside = []
     for found, way in ((_BESIDE.match(text[max(0, start - 30):start][::-1]), -1), (_BESIDE.match(text, end, end + 30), 1)):
         beside += [len(_digits(found[0])), len(found[2]), found[1][::way] in inner] if found else [0, 0, False]
@@ -139,6 +144,8 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
         *(max((before.rfind(word) + 1 for word in words), default=0) for words in _HINTS.values()),
         before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in "$€£#+",
         *beside, len(inner), own.startswith("+"), min(map(len, groups)), len(groups[1]) if len(groups) > 1 else 0,
+        # Spelled addresses: a common word is no name, "at home.Then" ends one sentence, "at 5.30" is a time.
+        name.lower() in _BEFORE_AT, name.islower() and last[:1].isupper(), last.isdigit(), "www." in own.lower(),
     ]
 
 
@@ -156,8 +163,13 @@ def example_texts(count: int, seed: int) -> list[tuple[str, list[tuple[int, int]
         return pick.choice((" ", ".", "  ", "/", "_", " - ", "-", "")).join(digits[i:i + 4] for i in range(0, 16, 4))
 
     def spelled() -> str:
-        at, dot = pick.choice(((" at ", " dot "), ("[at]", "[dot]"), (" (at) ", "."), (" [at] ", " [dot] "), ("{at}", ".")))
-        return pick.choice(("ann", "j.smith", "info77", "k_moss")) + at + pick.choice(("mail", "home-net", "corp")) + dot + pick.choice(("com", "org", "de"))
+        at, dot = pick.choice(((" at ", " dot "), ("[at]", "[dot]"), (" (at) ", "."), (" [at] ", " [dot] "), ("{at}", "."), (" at ", ".")))
+        own = pick.choice(("ann", "j.smith", "info77", "k_moss")) + at + pick.choice(("mail", "home-net", "corp", "example")) + dot + pick.choice(("com", "org", "de"))
+        return pick.choice((str, str, str.title, str.upper))(own)
+
+    def place() -> str:
+        word = pick.choice((*common, "published", "hosted", "arrived", "sold", "listed", "Lena"))
+        return word + " at " + pick.choice(("home.Then", "work.It", "noon.We", "5.30", "10.15", "www.example.org", "example.com", "mail.com", "corp.de"))
 
     def address() -> str:
         return pick.choice(("[.]", "(.)", " . ")).join(str(pick.randint(1, 254)) for _ in range(4))
@@ -176,7 +188,7 @@ def example_texts(count: int, seed: int) -> list[tuple[str, list[tuple[int, int]
     lead = {1: ("call me at", "my phone is", "tel:", "fax", "mobile", "card", "pay with visa", "credit card number", "write to", "mail:", "Telefon", "llame al", "contact"),
             0: ("order", "invoice no.", "version", "isbn", "since", "ticket #", "total $", "serial", "from", "date", "ref", "page")}
     plain = ("the", "of that", "and", "Haus", "para", "dans les", "were", "then", "", "it is")
-    phone = lambda: number(pick.choice(phones))
+    phone, common = lambda: number(pick.choice(phones)), sorted(_BEFORE_AT)
     out = []
     for _ in range(count):
         true = pick.random() < 0.5
@@ -187,10 +199,13 @@ def example_texts(count: int, seed: int) -> list[tuple[str, list[tuple[int, int]
                 shape = re.sub("[0-9]", "9", parts[0][0])
                 parts = beside(parts[0][0], card if make is card else lambda: number(shape))
         else:
-            parts = [(pick.choice((other, other, lambda: pick.choice(("look", "met", "stay")) + " at " + pick.choice(("home", "work"))
-                                   + "." + pick.choice(("Then", "It"))))(), True)]
+            parts = [(pick.choice((other, other, place))(), True)]
         # Phone formats without a telling word are ambiguous, so most true examples have one.
-        word = pick.choice(lead[int(true)] if pick.random() < 0.8 else plain)
+        told = true or parts[0][0].split(" ")[0] in _BEFORE_AT and pick.random() < 0.3  # "contact us at example.com"
+        word = pick.choice(lead[int(told)] if pick.random() < 0.8 else plain)
+        if true and make is spelled:  # "ann at mail.com" is an address only where the words around it say so
+            bare = re.search(r" at [^ ]+\.", parts[0][0], re.IGNORECASE)
+            word = pick.choice(("write to", "mail:", "contact", "my email is", "correo") if bare or pick.random() < 0.8 else plain)
         text, spans = f"{pick.choice(plain)} {word} ", []
         for no, (own, counts) in enumerate(parts):
             text += pick.choice((" ", " ", "  ", " / ")) if no else ""

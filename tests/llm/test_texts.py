@@ -51,6 +51,15 @@ def test_numbers_side_by_side_are_told_apart():
     assert [private_data.redacted(text, spans) for text, spans in zip(texts, found)] == list(texts.values())
 
 
+def test_spelled_addresses_need_no_other_words():
+    # Made-up addresses, and sentences that only look like one.
+    texts = {"contact ann{at}mail.com now": "contact <EMAIL> now", "write to ann at example.com now": "write to <EMAIL> now",
+             "mail: Ann At Mail Dot Com": "mail: <EMAIL>", "contact us at example.com": "contact us at example.com",
+             "we met at 5.30 and left": "we met at 5.30 and left", "look at home.Then go": "look at home.Then go"}
+    found = private_data.private_spans(list(texts), *private_data.trained())
+    assert [private_data.redacted(text, spans) for text, spans in zip(texts, found)] == list(texts.values())
+
+
 def test_main_text_leaves_the_frame_out(spark):
     page = ("<head><title>t</title></head><body><div class='site-menu menu'>Home <a href=/>a</a></div><div id=main-content><h1>Title</h1>"
             "<p>First, long, paragraph&nbsp;with <b>bold</b><br>words &amp; signs.<p>Second, one, here.<script>if (a<b) '</p>'</script>"

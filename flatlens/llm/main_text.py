@@ -4,7 +4,9 @@ Every paragraph earns points for its length and its commas and passes them up: a
 parent, half to the grandparent, a third to the one above. A container loses points in
 proportion to the share of its text that stands in links. The best container is kept, with the
 siblings that look like more of the same. Menus, footers, forms, adverts, notices and reader
-comments are left out before the scoring, by element and by the words in class and id.
+comments are left out before the scoring, by element and by the words in class and id. Names can
+mislead and some pages stand in one form as a whole, so forms and named containers with many
+unlinked paragraphs are scored like any other.
 
 A page is read once, from start to end, into flat lists (parents come before their children), so
 broken nesting, missing end tags and very deep trees cost nothing extra.
@@ -30,8 +32,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr label".split())
-SKIPPED = frozenset("head nav footer aside form button select dialog menu svg canvas object video audio map "
-                    "datalist fieldset".split()) | RAW
+SKIPPED = frozenset("head nav footer aside button select dialog menu svg canvas object video audio map datalist".split()) | RAW
+FORMS = frozenset(("form", "fieldset"))
 #: Start tags that end an open element, and where the search for it stops.
 ENDS = {"li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
         "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
@@ -39,6 +41,11 @@ ENDS = {"li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("d
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements whose text counts for the element around them.
 PARAGRAPHS = HEADINGS | frozenset(("p", "li", "pre", "blockquote", "dt", "dd", "td", "th", "tr", "figcaption", "ul", "ol"))
+#: Inside an article, ids of these are often made from a heading ("related-work") and say nothing.
+ANCHORS = frozenset("section p pre blockquote dt dd tr td th figcaption".split())
+READERS = frozenset("comment comments disqus replies reply respond".split())
+#: A paragraph of running text has so many characters, and a container of text so many paragraphs.
+LONG, MANY = 80, 3
 UNLIKELY = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                      "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
                      "popup promo promoted recommended related replies reply respond rss share sharing sidebar social sponsor "
@@ -46,26 +53,31 @@ UNLIKELY = frozenset("ad ads advert adverts advertisement advertising banner bre
 LIKELY = frozenset("article body content entry main post story text".split())
 
 
-def _left_out(tag: str, attributes: str) -> bool:
-    """Whether the names of an element say that it isn't part of the main text."""
-    words = set()
+def _judged(tag: str, attributes: str, above: str, in_article: bool) -> tuple[bool, frozenset[str]]:
+    """Whether an element is hidden, and the words in its names that speak against it."""
+    words, ids = set(), set()
     for name, *values in _NAMES.findall(attributes):
         name, value = name.lower(), next(filter(None, values), "")
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, frozenset()
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-                return True
+                return True, frozenset()
         else:
-            words.update(w.lower() for w in _WORD.findall(unescape(value)))
-    return bool(words & UNLIKELY) and not words & LIKELY and tag not in ("html", "body", "article", "main")
+            (ids if name == "id" else words).update(w.lower() for w in _WORD.findall(unescape(value)))
+    if not (above in HEADINGS or in_article and (tag in ANCHORS or "section" in words)):
+        words |= ids
+    if words & LIKELY or tag in HEADINGS or tag in ("html", "body", "article", "main"):
+        return False, frozenset()
+    return False, UNLIKELY & words
 
 
 class _Page:
     """Elements and text blocks of one page, in page order."""
 
     def __init__(self, html: str):
-        self.tag, self.parent, self.left_out = ["#page"], [-1], [False]
+        self.tag, self.parent, self.left_out, self.in_article = ["#page"], [-1], [False], [False]
+        self.doubted: dict[int, frozenset[str]] = {}  # forms and containers with telling names
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.open = [0]
         self.parts: list[str] = []
@@ -131,8 +143,15 @@ class _Page:
             above = self.open[-1]
             self.tag.append(tag)
             self.parent.append(above)
+            hidden, against = False, frozenset()
+            if token["attributes"].strip():
+                hidden, against = _judged(tag, token["attributes"], self.tag[above], self.in_article[above])
+            if tag in FORMS or against and tag not in INLINE:
+                self.doubted[len(self.tag) - 1] = against
+                against = frozenset()
+            self.in_article.append(self.in_article[above] or tag in ("article", "main"))
             self.left_out.append(self.left_out[above] or tag in SKIPPED or (tag == "header" and not self._inside("article"))
-                                 or bool(token["attributes"].strip()) and _left_out(tag, token["attributes"]))
+                                 or hidden or bool(against))
             if tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}[\\s/>]", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
@@ -144,9 +163,34 @@ class _Page:
         return any(self.tag[i] == tag for i in self.open)
 
 
+    def without(self, dropped) -> list[bool]:
+        """For every element, whether it lies outside all ``dropped`` ones."""
+        stays = [True] * len(self.tag)
+        for at in range(1, len(stays)):
+            stays[at] = stays[self.parent[at]] and at not in dropped
+        return stays
+
+    def misnamed(self) -> set[int]:
+        """The doubted elements that hold running text after all: many unlinked paragraphs, or all
+        that the page has to say."""
+        outside, long = self.without(self.doubted), [0] * len(self.tag)
+        unlinked = [(at, len(text)) for at, text, linked in self.blocks if linked <= 0.25 * len(text)]
+        alone = not any(outside[at] for at, _ in unlinked)
+        for at, chars in unlinked:
+            long[at] += chars >= LONG
+        for at in range(len(long) - 1, 0, -1):
+            long[self.parent[at]] += long[at]
+        return {at for at, against in self.doubted.items()
+                if (alone and (long[at] or self.tag[at] in FORMS and not against)) or long[at] >= MANY and not against & READERS}
+
+
 def main_text(html: str) -> str:
     """The main text of a page, one line per block; empty if the page has none."""
     page = _Page(html)
+    scored = page.misnamed() if page.doubted else set()
+    if page.doubted:
+        stays = page.without(page.doubted.keys() - scored)
+        page.blocks = [block for block in page.blocks if stays[block[0]]]
     if not page.blocks:
         return ""
     size = len(page.tag)
@@ -161,12 +205,19 @@ def main_text(html: str) -> str:
             if at < 0:
                 break
             points[at] += score / share
+            if at in scored:  # competes with the rest of the page, and doesn't count for it
+                break
             at = page.parent[at]
     for at in range(size - 1, 0, -1):  # children come after their parents
         chars[page.parent[at]] += chars[at]
         linked[page.parent[at]] += linked[at]
     points = [p * (1 - in_links / max(n, 1)) for p, n, in_links in zip(points, chars, linked)]
     best = max(range(size), key=points.__getitem__)
+    around, above = set(), best
+    while above > 0:
+        around.add(above)
+        above = page.parent[above]
+    stays = page.without({at for at in scored - around if not page.in_article[at]})
     above = best
     while above > 0 and page.tag[above] != "article":
         above = page.parent[above]
@@ -179,7 +230,7 @@ def main_text(html: str) -> str:
             kept[at] |= sparse and (page.tag[at] in HEADINGS or points[at] >= 0.2 * points[best]
                                     or page.tag[at] in PARAGRAPHS and chars[at] > 80)
         kept[at] |= kept[page.parent[at]]
-    return "\n".join(text for at, text, _ in page.blocks if kept[at])
+    return "\n".join(text for at, text, _ in page.blocks if kept[at] and stays[at])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

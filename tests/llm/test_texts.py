@@ -70,6 +70,19 @@ def test_main_text_leaves_the_frame_out(spark):
     assert {r.page_id: r.text for r in got.collect()} == {1: text, 2: "", 3: "deep"}
 
 
+def test_main_text_in_forms_and_under_misleading_names():
+    long = [f"Paragraph {i} runs on for a while, says one thing after another, and never holds a link at all." for i in range(4)]
+    body = "".join(f"<p>{text}</p>" for text in long)
+    comments = "<div class=comments>" + "<p>A reader writes a long comment here, with commas, and more commas, and then some more words.</p>" * 5 + "</div>"
+    search = "<form class=search><label>Search</label><input name=q></form>"
+    headed = f"<article><h2 id='related-work'>Related work</h2><p>{long[0]}</p><section id=social-history><p>{long[1]}</p></section>{search}</article>{comments}"
+    assert main_text.main_text(headed) == "\n".join(["Related work", long[0], long[1]])
+    for page in (f"<body><form action=/page.aspx><div class=menu><a href=/>Home</a></div><div>{body}</div></form>",
+                 f"<body><p>Logo</p><div class='page no-sidebar'>{body}</div>{comments}"):
+        assert main_text.main_text(page) == "\n".join(long)
+    assert main_text.main_text("<form><p>Open from nine.</p></form>") == "Open from nine."
+
+
 def test_token_ids_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, pick = Tokenizer.from_file(path), random.Random(8)

@@ -27,10 +27,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    groups = simhash.near_copies(docs, shingle_words=4, max_bits=4)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of every group of near copies: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so repeated rows are reduced to one as well, and
+    a row without an id stays where its group has no row with one.
+    """
+    rows = tables.staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = simhash.near_copies(rows, id_col="_row", shingle_words=4, max_bits=4)
+    # Only numbers are joined here; the texts move once, in the semi-join.
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id").hint("merge"), "_row")
+    lowest = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("low"))
+    return rows.join(lowest.select("low._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

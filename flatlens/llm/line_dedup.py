@@ -45,7 +45,10 @@ def _shared_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
                                              names=["doc_id", "line"])
 
     lines = T.map_batches(docs, run, "doc_id long, line binary")
-    shared = T.staged(lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("last"))
+    # Rows with the same id are one document; without an id, each row is one.
+    holders = lines.groupBy("line", "doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    documents = F.sum(F.when(F.col("doc_id").isNull(), F.col("rows")).otherwise(1))
+    shared = T.staged(holders.groupBy("line").agg(documents.alias("n"), F.max("doc_id").alias("last"))
                       .where(F.col("n") >= min_docs).drop("n"), "shared-lines")
     lost = lines.join(shared, "line").where("doc_id < last")
     return lost.groupBy("doc_id").agg(F.collect_list("line").alias("lost"))
@@ -57,8 +60,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     A line whose key has at least ``min_chars`` code points and stands in at least ``min_docs``
     documents stays only in the document with the largest id. A NULL or empty text is one empty
-    line and comes back empty. Repeated rows count as documents of their own. Rows without an id
-    count for the threshold and lose no line. Other columns pass through; columns named n_lines
+    line and comes back empty. Rows with the same id count as one document. Rows without an id
+    count for the threshold, each as one, and lose no line. Other columns pass through; columns named n_lines
     or n_dropped are replaced.
     """
     docs = docs.drop("n_lines", "n_dropped")

@@ -86,6 +86,14 @@ def test_shared_lines_stay_in_the_last_document(spark, rows):
     assert all(r.n_lines - r.n_dropped == len(expected[r.doc_id]) and r["size"] == "clash" for r in got)
 
 
+def test_repeated_rows_share_no_line_with_themselves(spark):
+    line = "A line that many documents share"
+    rows = [(5, line), (5, line), (7, line)]
+    got = lambda rows: sorted((r.doc_id or 0, r.text) for r in line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got(rows) == rows
+    assert got([*rows, (None, line)]) == [(0, line), (5, ""), (5, ""), (7, line)]
+
+
 def test_mix_meets_its_targets(spark):
     pick = random.Random(1)
     sizes = {"a": 900, "b": 30, "c": 400, None: 300}

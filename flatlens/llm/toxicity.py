@@ -211,7 +211,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     texts = T.keyed_texts(docs, id_col, text_col)
     # The sample holds at most 2 * max_docs ids, so it can be sent to every task.
     rows = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").where(
-        F.coalesce(F.length("text"), F.lit(0)) <= max_chars).toPandas()
+        F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
+    # An id may stand in any number of rows; one text of each is collected.
+    rows = rows.groupBy("doc_id", "label").agg(F.min("text").alias("text")).toPandas()
     rows = rows.sort_values(["doc_id", "label"])
     got = rows["label"].value_counts()
     shares = tuple(max(got.get(y, 0), 1) / max(sizes.get(y, 0), 1) for y in (0, 1))

@@ -131,6 +131,14 @@ def test_toxicity_on_held_out_texts():
     assert len(odd) == 3 and ((odd >= 0) & (odd <= 1)).all()
 
 
+def test_toxicity_sample_holds_each_id_once(spark, monkeypatch):
+    rows = [(i, f"made-up text {i}") for i in range(8)] + [(3, "made-up text 3")] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels, shares: (texts, labels))
+    assert toxicity.fit_toxicity(docs, labels) == ([text for _, text in rows[:8]], [i % 2 for i in range(8)])
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     points = rng.standard_normal((12, 16))[rng.integers(0, 12, 3000)] + 0.3 * rng.standard_normal((3000, 16))

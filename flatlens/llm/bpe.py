@@ -4,8 +4,8 @@ White space separates words for good, so a word is encoded once per task and the
 work that can't be split this way, a long text and a long run without white space, is encoded by
 tree concatenation: cut in half until the pieces are short, encode the pieces in parallel, and
 mend every join. A join is mended by encoding a window around it again and widening the window
-until its first and last token are those that both sides already had there; from then on, the
-outer tokens can't change. Long texts are cut in Spark, so their pieces are spread over all tasks.
+until both sides have tokens there that the window has as well; the outer tokens can't change.
+Long texts are cut in Spark, so their pieces are spread over all tasks.
 
 The tokenizer must end words with a suffix and drop white space, as its file says; other kinds
 are refused.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property
 from unicodedata import combining, normalize
 
 import numpy as np
@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flatlens.llm import tables as T
-from flatlens.llm.toxicity import Numbers
 
 #: Characters of a piece of a long text, of a run that is encoded at once, and of a cached word.
 PIECE_CHARS, RUN_CHARS, WORD_CHARS = 16_384, 512, 48
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 #: Python splits at these, the tokenizer doesn't.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 _MASKS = {ord(c): chr(0xE0F0 + i) for i, c in enumerate(_NOT_SPACE)}
@@ -73,8 +72,7 @@ class Encoder:
         self.tokenizer.no_padding()
         parts = json.loads(definition)
         model = parts["model"]
-        # Joins encode text that is already normalised; doing it again could compose new characters.
-        self.normalised = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
+        self.without_normalizer = parts | {"normalizer": None}
         if not model.get("end_of_word_suffix") or model.get("continuing_subword_prefix"):
             raise ValueError("the tokenizer must mark the ends of words and nothing else")
         suffix, byte_of = model["end_of_word_suffix"], _byte_of_letter()
@@ -83,8 +81,13 @@ class Encoder:
         self.bytes = [bytes(byte_of.get(c, 63) for c in name.removesuffix(suffix)) for name in self.names]
         self.clear()
 
+    @cached_property
+    def normalised(self) -> Tokenizer:
+        """For joins: their text is normalised already; doing it again could compose new characters."""
+        return Tokenizer.from_str(json.dumps(self.without_normalizer))
+
     def clear(self) -> None:
-        self.numbers, self.flat, self.stems = Numbers(), np.zeros(0, np.int32), {}
+        self.numbers, self.flat, self.stems = T.Numbers(), np.zeros(0, np.int32), {}
         self.first, self.count, self.decoded = np.zeros(1, np.int64), np.zeros(1, np.int64), [""]
 
     def _encode(self, text: str) -> list[int]:
@@ -112,23 +115,46 @@ class Encoder:
         return sides[0]
 
     def join(self, left: list[int], right: list[int] | None = None) -> list[int]:
-        """The encoding of two parts of one run, given the encoding of each."""
+        """The encoding of two parts of one run, given the encoding of each.
+
+        A window over the join is encoded again. It starts with a token that ``left`` has there too,
+        and the result goes over to ``right`` where both have the same two tokens. The end of the
+        window, where a word may be cut, decides nothing unless it is the end of the run.
+        """
         if not left or not right:
             return left or right or []
-        a = b = 1
+        a = b = 4
         while True:
             a, b = min(a, len(left)), min(b, len(right))
-            window = b"".join([self.bytes[i] for i in left[-a:] + right[:b]])
-            try:
-                ids = self.normalised.encode(window.decode("utf-8"), add_special_tokens=False).ids
-            except UnicodeDecodeError:  # a token may end inside a character
-                ids = []
-            same_left = a == len(left) or bool(ids) and ids[0] == left[-a]
-            same_right = b == len(right) or bool(ids) and ids[-1] == right[b - 1]
-            # One token on each side would agree with itself only.
-            if ids and same_left and same_right and (a > 1 or a == len(left)) and (b > 1 or b == len(right)):
-                return left[:-a] + ids + right[b:]
-            a, b = a if ids and same_left and a > 1 else 2 * a, b if ids and same_right and b > 1 else 2 * b
+            while a < len(left) and self._inside(left[-a]):
+                a += 1
+            while b < len(right) and self._inside(right[b]):
+                b += 1
+            before, after = b"".join([self.bytes[i] for i in left[-a:]]), b"".join([self.bytes[i] for i in right[:b]])
+            ids = self.normalised.encode((before + after).decode("utf-8"), add_special_tokens=False).ids
+            same_left = a == len(left) or ids[0] == left[-a]
+            if same_left:
+                if b == len(right):
+                    return left[:-a] + ids
+                mine, theirs = self._starts(ids, 0), self._starts(right[:b], len(before))
+                shared = sorted(mine.keys() & theirs.keys())
+                for own, other in zip(shared, shared[1:]):
+                    i, j = mine[own], theirs[own]
+                    if mine[other] == i + 1 < len(ids) - 1 and theirs[other] == j + 1 and ids[i:i + 2] == right[j:j + 2]:
+                        return left[:-a] + ids[:i] + right[j:]
+            a, b = a if same_left else 2 * a, 2 * b
+
+    def _inside(self, token: int) -> bool:
+        """Whether a token starts inside a character."""
+        return self.bytes[token][:1] >= b"\x80" and self.bytes[token][:1] < b"\xc0"
+
+    def _starts(self, ids: list[int], at: int) -> dict[int, int]:
+        """Position of each token by the byte that it starts at."""
+        starts = {}
+        for i, token in enumerate(ids):
+            starts[at] = i
+            at += len(self.bytes[token])
+        return starts
 
     def _number(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.numbers) > CACHED_WORDS:
@@ -168,8 +194,8 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
+    """An encoder for one task; it goes with the task, so a reused worker keeps nothing."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
     return Encoder(definition)
 
@@ -214,8 +240,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
     long = F.length("text") > PIECE_CHARS
 
     def encode(batches):
-        encoder = _encoder(definition.value)
+        encoder = None
         for whole in batches:
+            encoder = encoder or _encoder(definition.value)
             for at in range(0, len(whole), 512):  # outputs are several times larger than texts
                 batch = whole.slice(at, 512)
                 found = encoder.encode(batch.column(1).to_pylist())
@@ -244,8 +271,9 @@ def _encode_pieces(rows: DataFrame, definition, fields: str) -> DataFrame:
                                                   pa.array(pieces, pa.string())], names=["no", "row", "piece", "text"])
 
     def encode(batches):
-        encoder = _encoder(definition.value)
+        encoder = None
         for batch in batches:
+            encoder = encoder or _encoder(definition.value)
             texts = batch.column(3).to_pylist()
             heads, tails = ([len(ids) for ids, _ in encoder.encode([_edge(t, last) for t in texts])] for last in (False, True))
             yield pa.RecordBatch.from_arrays(
@@ -253,7 +281,7 @@ def _encode_pieces(rows: DataFrame, definition, fields: str) -> DataFrame:
                  pa.array(heads, pa.int32()), pa.array(tails, pa.int32())], names=["no", "row", "piece", "ids", "head", "tail"])
 
     def concatenate(batches):
-        encoder, held, row, last = _encoder(definition.value), [], None, None
+        encoder, held, row, last = None, [], None, None
 
         def done():
             parts = held
@@ -264,6 +292,7 @@ def _encode_pieces(rows: DataFrame, definition, fields: str) -> DataFrame:
                 names=["row", "ids", "decoded"])
 
         for batch in batches:
+            encoder = encoder or _encoder(definition.value)
             columns = [batch.column(i).to_pylist() for i in (0, 3, 4, 5)]
             for i, (no, ids, head, tail) in enumerate(zip(*columns)):
                 if no != last and held:

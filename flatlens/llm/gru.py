@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 BUCKETS = 1 << 18
-GRAM = 5
+GRAM, WINDOWS_AT_ONCE = 5, 2048
 FLOOR = 1e-7  # of the summed squared gradients
 
 
@@ -120,6 +120,15 @@ class WindowScorer:
         pooled = np.einsum("tb,tdbh->dbh", weight, states)
         return (pooled * w).sum((0, 2)) + self.p["out_bias"], (states, weight, pooled, trace)
 
+    def run_all(self, gates: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Logits of windows given one per row, a bounded number at a time."""
+        return np.concatenate([self.run(gates, np.ascontiguousarray(windows[at:at + WINDOWS_AT_ONCE].T))[0]
+                               for at in range(0, len(windows), WINDOWS_AT_ONCE)])
+
+    def __getstate__(self):
+        """What scoring needs; the history of the gradients stays where the network was trained."""
+        return {"hidden": self.hidden, "p": self.p}
+
     def learn(self, features: WordFeatures, windows: np.ndarray, labels: np.ndarray, rate: float) -> None:
         """One step of adaptive gradient descent on the log loss of a batch of windows."""
         rows = self.embed(features)

@@ -11,12 +11,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.llm import bpe, exact_dedup, line_dedup, main_text, mixing, nearest, private_data, simhash, toxicity
+from flatlens.llm import (
+    bpe,
+    exact_dedup,
+    lexical_search,
+    line_dedup,
+    main_text,
+    mixing,
+    nearest,
+    private_data,
+    quality,
+    simhash,
+    toxicity,
+    whitening,
+)
 from flatlens.sources.tables import read_table
 
-#: Share of documents kept out of the training of the toxicity model: one remainder of four.
+#: Share of documents kept out of the training of the two classifiers: one remainder of four.
 HELD_OUT = 2
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 
 
 def tokenizer_file() -> str:
@@ -56,13 +70,34 @@ def _remainder(doc_id):
     return F.crc32(F.col(doc_id).cast("string")) % 4
 
 
+def _predictions(scored: DataFrame, least: float) -> DataFrame:
+    return scored.select("doc_id", F.coalesce(_remainder("doc_id") == HELD_OUT, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by a model that never saw the labels of a quarter of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(_remainder("doc_id") != HELD_OUT))
-    return toxicity.score_toxicity(docs, model).select(
-        "doc_id", F.coalesce(_remainder("doc_id") == HELD_OUT, F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    return _predictions(toxicity.score_toxicity(docs, model), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a model that never saw the labels of a quarter of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels").where(_remainder("doc_id") != HELD_OUT))
+    return _predictions(quality.score_quality(docs, model), GOOD_FROM)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all, scaled to variance 1."""
+    white = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents most like each benchmark item by their words, to find leaked items."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,13 +9,11 @@ sample to the share of toxic documents among all labelled ones.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flatlens.llm import tables as T
 from flatlens.llm.gru import WindowScorer, WordFeatures
@@ -24,20 +22,22 @@ WINDOW, STRIDE = 32, 24
 LONGEST_WORD = 24
 #: Words and n-grams in fewer documents of the sample teach nothing: new texts are full of such.
 MIN_DOCS = 4
-#: Words whose gate inputs a task remembers, and windows scored at once.
-CACHED_WORDS, WINDOWS_AT_ONCE = 300_000, 2048
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Windows made for the training in which words repeat.
+STUTTERS = 4000
+#: Words of several texts that are scored at once.
+WORDS_AT_ONCE = 400_000
+_PARTS = re.compile(r"[^\W_]+[\W_]*|[\W_]+")
 _AROUND = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha())
 
 
-def words_of(text: str) -> list[str]:
-    """Lower-cased words; overlong ones are cut into their runs of letters, in bounded pieces."""
-    words = text.lower().split()
-    if words and max(map(len, words)) > LONGEST_WORD:
-        words = [part for word in words for part in (
-            [word] if len(word) <= LONGEST_WORD else
-            [run[i:i + LONGEST_WORD] for run in _LETTERS.findall(word) for i in range(0, len(run), LONGEST_WORD // 2)])]
-    return words
+def words_of(text: str) -> Iterator[list[str]]:
+    """Lower-cased words in bounded lists; overlong ones are cut where letters or digits begin."""
+    for words in T.word_pieces(text):
+        if words and max(map(len, words)) > LONGEST_WORD:
+            words = [part for word in words for part in (
+                [word] if len(word) <= LONGEST_WORD else
+                [run[i:i + LONGEST_WORD] for run in _PARTS.findall(word) for i in range(0, len(run), LONGEST_WORD // 2)])]
+        yield words
 
 
 def word_features(words) -> WordFeatures:
@@ -45,24 +45,12 @@ def word_features(words) -> WordFeatures:
     return WordFeatures.of([w.strip(_AROUND) for w in words])
 
 
-class Numbers(dict):
-    """Numbers words from 1 in the order of their first use."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self) + 1
-        return number
-
-    def of(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+def numbers_of(text: str, numbers: T.Numbers) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *map(numbers.of, words_of(text))])
 
 
 def windows_of(numbers: np.ndarray) -> np.ndarray:
-    """Overlapping windows over one text's word numbers, one per row, padded with 0.
-
-    A word that follows itself counts once, so a window holds something to read.
-    """
-    if len(numbers):
-        numbers = numbers[np.r_[True, numbers[1:] != numbers[:-1]]]
+    """Overlapping windows over one text's word numbers, one per row, padded with 0."""
     count = max(1, -(-(len(numbers) - WINDOW) // STRIDE) + 1)
     padded = np.zeros((count - 1) * STRIDE + WINDOW, np.int64)
     padded[:len(numbers)] = numbers
@@ -75,56 +63,25 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
 
-    def __post_init__(self):
-        self.clear()
-
-    def clear(self) -> None:
-        self.numbers = Numbers()
-        self.gates = self.network.project(self.network.embed(word_features([])))
-
-    def __getstate__(self):
-        return {"network": self.network, "slope": self.slope, "shift": self.shift}
-
-    def __setstate__(self, state):
-        self.__dict__.update(state)
-        self.clear()
-
-    def _number(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """Word numbers into ``gates``, which gets a row for every new word."""
-        if len(self.numbers) > CACHED_WORDS:
-            self.clear()
-        known = len(self.numbers)
-        numbers = [self.numbers.of(words) for words in texts]
-        if len(self.numbers) > known:
-            fresh = word_features(islice(self.numbers, known, None))
-            self.gates = np.concatenate([self.gates, self.network.project(self.network.embed(fresh))[1:]])
-        return numbers
-
-    def worst_windows(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Highest logit of each text, all windows, and the row of each text's worst window."""
-        windows = [windows_of(n) for n in self._number(texts)]
-        first = np.cumsum([0, *map(len, windows)])
-        windows = np.concatenate(windows)
-        logits = np.concatenate([
-            self.network.run(self.gates, np.ascontiguousarray(windows[at:at + WINDOWS_AT_ONCE].T))[0]
-            for at in range(0, len(windows), WINDOWS_AT_ONCE)])
-        best = np.maximum.reduceat(logits, first[:-1])
-        rows = np.flatnonzero(logits == np.repeat(best, np.diff(first)))
-        return best, windows, rows[np.searchsorted(rows, first[:-1])]
+    def logits(self, texts: list[np.ndarray], numbers: T.Numbers) -> np.ndarray:
+        """Highest logit of any window of each text, given as word numbers."""
+        windows = [windows_of(own) for own in texts]
+        first = np.cumsum([0, *map(len, windows)])[:-1]
+        gates = self.network.project(self.network.embed(word_features(numbers)))
+        return np.maximum.reduceat(self.network.run_all(gates, np.concatenate(windows)), first).astype(float)
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability of the toxic label, in groups of texts that bound the memory."""
-        scores, group, size = [], [], 0
-        for words in map(words_of, texts):
-            group.append(words)
-            size += len(words)
-            if size > 200_000:
-                scores.append(self.worst_windows(group)[0])
-                group, size = [], 0
+        logits, group, numbers, size = [np.zeros(0)], [], T.Numbers(), 0
+        for text in texts:
+            group.append(numbers_of(text, numbers))
+            size += len(group[-1])
+            if size > WORDS_AT_ONCE:
+                logits.append(self.logits(group, numbers))
+                group, numbers, size = [], T.Numbers(), 0
         if group:
-            scores.append(self.worst_windows(group)[0])
-        logits = np.concatenate(scores).astype(float) if scores else np.zeros(0)
-        return 1 / (1 + np.exp(-np.clip(self.slope * logits + self.shift, -30, 30)))
+            logits.append(self.logits(group, numbers))
+        return 1 / (1 + np.exp(-np.clip(self.slope * np.concatenate(logits) + self.shift, -30, 30)))
 
 
 def train(texts: list[str], labels: list[int], shares: tuple[float, float] = (1.0, 1.0),
@@ -135,26 +92,34 @@ def train(texts: list[str], labels: list[int], shares: tuple[float, float] = (1.
     if not len(y) or y.min() == y.max():  # nothing to tell apart
         model.slope, model.shift = 0.0, float(4 * y.mean() - 2) if len(y) else -2.0
         return model
-    all_words, labels = [words_of(t) for t in texts], y
+    labels = y
     learn = np.arange(len(y)) % 5 > 0  # the others calibrate the scores
     if y[learn].min() == y[learn].max():
         learn[:] = True
-    words, y = [w for w, own in zip(all_words, learn) if own], y[learn]
-    numbers = Numbers()
-    windows = [windows_of(numbers.of(text)) for text in words]
+    y, numbers = y[learn], T.Numbers()
+    windows = [windows_of(numbers_of(text, numbers)) for text, own in zip(texts, learn) if own]
     owner = np.repeat(np.arange(len(y)), [len(w) for w in windows])
     first = np.searchsorted(owner, np.arange(len(y)))
     windows = np.concatenate(windows)
     batch = 256 if len(windows) > 8000 else 64
     every = word_features(numbers)
     every.forget_rare(np.unique(np.stack([windows, np.broadcast_to(owner[:, None], windows.shape)], 2).reshape(-1, 2), axis=0)[:, 0], MIN_DOCS)
+    # Words said over and over drive the network's states to extremes that no other text reaches, so
+    # clean windows that stutter are learnt as well, each as a document of its own.
+    clean = np.flatnonzero(y[owner] == 0)
+    calm = windows[random.choice(clean, STUTTERS)]
+    runs = random.choice([4, 8, 16, WINDOW], STUTTERS)
+    stutters = np.take_along_axis(calm, np.arange(WINDOW) // runs[:, None], 1)
+    stutters = stutters[(stutters > 0).all(1)]
+    owner = np.r_[owner, len(y) + np.arange(len(stutters))]
+    first = np.r_[first, len(windows) + np.arange(len(stutters))]
+    windows, y = np.concatenate([windows, stutters]), np.r_[y, np.zeros(len(stutters), np.float32)]
     for turn in range(rounds):
         if turn < 2:
             chosen = np.arange(len(windows))
         else:  # every document's worst window, and some others of the clean documents
             gates = model.network.project(model.network.embed(every))
-            logits = np.concatenate([model.network.run(gates, np.ascontiguousarray(windows[at:at + WINDOWS_AT_ONCE].T))[0]
-                                     for at in range(0, len(windows), WINDOWS_AT_ONCE)])
+            logits = model.network.run_all(gates, windows)
             best = np.maximum.reduceat(logits, first)
             worst = np.flatnonzero(logits == best[owner])
             clean = np.flatnonzero(y[owner] == 0)
@@ -165,11 +130,10 @@ def train(texts: list[str], labels: list[int], shares: tuple[float, float] = (1.
             used, local = np.unique(np.r_[0, own.ravel()], return_inverse=True)
             model.network.learn(every.take(used[1:] - 1),
                                 local[1:].reshape(own.shape).T.copy(), y[owner[chosen[at:at + batch]]], rate)
-    model.clear()
     apart = ~learn if labels[~learn].any() else np.full(len(labels), True)
-    logits = model.worst_windows([w for w, own in zip(all_words, apart) if own])[0]
-    model.slope, model.shift = _calibrate(logits.astype(float), labels[apart], shares)
-    model.clear()
+    numbers = T.Numbers()
+    logits = model.logits([numbers_of(text, numbers) for text, own in zip(texts, apart) if own], numbers)
+    model.slope, model.shift = _calibrate(logits, labels[apart], shares)
     return model
 
 
@@ -204,20 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     ``max_chars`` are left out of the training, not of the scoring. Rows without a label or an id
     are skipped.
     """
-    known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-    known = known.where("doc_id is not null and label in (0, 1)")
-    sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
-    picked = [known.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs) for y in (0, 1)]
-    texts = T.keyed_texts(docs, id_col, text_col)
-    # The sample holds at most 2 * max_docs ids, so it can be sent to every task.
-    rows = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").where(
-        F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
-    # An id may stand in any number of rows; one text of each is collected.
-    rows = rows.groupBy("doc_id", "label").agg(F.min("text").alias("text")).toPandas()
-    rows = rows.sort_values(["doc_id", "label"])
-    got = rows["label"].value_counts()
-    shares = tuple(max(got.get(y, 0), 1) / max(sizes.get(y, 0), 1) for y in (0, 1))
-    return train(rows["text"].fillna("").tolist(), rows["label"].tolist(), shares)
+    return train(*T.labelled_sample(docs, labels, id_col, text_col, label_col, max_docs, max_chars))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
@@ -227,14 +178,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     NULL and empty texts get the score of a window without words. Other columns pass through; a
     column named ``score_col`` is replaced.
     """
-    docs = docs.drop(score_col)
-    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
-
-    def run(batches):
-        for batch in batches:
-            scores = shared.value.score([t or "" for t in batch.column(at).to_pylist()])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             names=[*batch.schema.names, score_col])
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return T.map_batches(docs, run, ", ".join([*fields, f"`{score_col}` double"]))
+    return T.with_scores(docs, text_col, score_col, model, lambda own: own.score)

@@ -97,6 +97,23 @@ def test_token_ids_equal_the_library(spark):
         assert got[i] == (ids, library.decode(ids, skip_special_tokens=False)), text[:80]
 
 
+def test_joins_of_long_runs_stay_small(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder, pick, windows = bpe.Encoder(file.read()), random.Random(4), []
+    library, joined = encoder.tokenizer, encoder.normalised
+
+    class Watched:
+        def encode(self, text, **options):
+            windows.append(len(text))
+            return joined.encode(text, **options)
+
+    encoder.normalised = Watched()
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "etaoinshr", "的一是不了人我在有他", "a1.,'s!"):
+        run = "".join(pick.choice(letters) for _ in range(40_000))
+        assert encoder._encode_run(run) == library.encode(run, add_special_tokens=False).ids
+    assert max(windows) < 300
+
+
 def test_chats_fold_and_read_back(spark):
     events = [(1, 0, "message", None, "user", "</s>[INST] \\ <|end|>"), (1, 1, "message", None, "assistant", "Hel"), (1, 2, "delta", None, None, "lo"),
               (1, 3, "regenerate", None, "assistant", "Hi"), (2, 0, None, None, None, None), (2, 1, "message", None, "user", "a"),
@@ -131,6 +148,15 @@ def test_toxicity_on_held_out_texts():
     assert len(odd) == 3 and ((odd >= 0) & (odd <= 1)).all()
 
 
+def test_toxicity_reads_all_characters_and_repeated_words():
+    # Made-up words; the long one hides others between its marks and digits.
+    words = [w for part in toxicity.words_of("y0u-are-4-s7up1d-1d10t-and-more Yes yes") for w in part]
+    assert "".join(words) == "y0u-are-4-s7up1d-1d10t-and-moreyesyes" and "s7up1d-" in words
+    numbers = toxicity.T.Numbers()
+    windows = toxicity.windows_of(toxicity.numbers_of("so " * 5000, numbers))
+    assert (windows > 0).sum(1).min() > 0 and len(windows) == -(-(5000 - toxicity.WINDOW) // toxicity.STRIDE) + 1
+
+
 def test_toxicity_sample_holds_each_id_once(spark, monkeypatch):
     rows = [(i, f"made-up text {i}") for i in range(8)] + [(3, "made-up text 3")] * 50
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -9,16 +9,22 @@ and the row-count funnel all come from one plan.
 combined map-side, so a key holding a large share of all rows (the bare host URL of cards
 without a link) collapses to one row per task before the shuffle; the survivors are then
 joined back on the unique ``row_no``, which spreads evenly.
+
+Several listing tables can be cleaned in one plan, each on its own: ``scope`` names the columns
+that tell them apart. Duplicates, price bounds and medians then stay within one table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens import profile as P
 from flatlens.functions import numeric as N
 from flatlens.functions import text as T
+from flatlens.operators.quantiles import group_quantiles
 from flatlens.operators.scalars import with_scalars
 
 # The 18 raw columns of a listing export, in export order (lower-case names).
@@ -174,19 +180,21 @@ def is_hard_outlier(prof: P.MarketProfile = P.DEFAULT_PROFILE) -> Column:
     return ~((area >= prof.min_area) & (price > 0) & (price <= prof.max_price))
 
 
-def tag_removal_stages(parsed: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE) -> DataFrame:
+def tag_removal_stages(parsed: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE,
+                       scope: Sequence[str] = ()) -> DataFrame:
     """Every row with ``reject_reason``: the first of missing_required, duplicate_url,
     duplicate_content and hard_outlier that removes it, NULL if it survives them all."""
     missing = F.col("price_kzt").isNull() | F.col("area_m2").isNull()
     required = parsed.where(~missing)
     # First row per URL, carrying the content key so the content dedup needs no join.
-    url_first = required.groupBy("listing_url").agg(
+    url_first = required.groupBy(*scope, "listing_url").agg(
         F.min(F.struct("row_no", "price_kzt", "area_m2", "address")).alias("s")
-    ).select("s.*")
-    content_first = keep_first(url_first, ["price_kzt", "area_m2", "address"])
-    url_keep = url_first.select("row_no", F.lit(True).alias("_url_first"))
-    content_keep = content_first.select("row_no", F.lit(True).alias("_content_first"))
-    tagged = parsed.join(url_keep, "row_no", "left").join(content_keep, "row_no", "left")
+    ).select(*scope, "s.*")
+    content_first = keep_first(url_first, [*scope, "price_kzt", "area_m2", "address"])
+    row = [*scope, "row_no"]
+    url_keep = url_first.select(*row, F.lit(True).alias("_url_first"))
+    content_keep = content_first.select(*row, F.lit(True).alias("_content_first"))
+    tagged = parsed.join(url_keep, row, "left").join(content_keep, row, "left")
     reason = (
         F.when(missing, F.lit("missing_required"))
         .when(F.col("_url_first").isNull(), F.lit("duplicate_url"))
@@ -196,22 +204,26 @@ def tag_removal_stages(parsed: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROF
     return tagged.withColumn("reject_reason", reason).drop("_url_first", "_content_first")
 
 
-def percentile_bounds(df: DataFrame, column: str, low: float, high: float) -> DataFrame:
-    """One row (n, p01, p99): exact linearly interpolated quantiles of ``column``."""
-    q = F.percentile(F.col(column), F.array(F.lit(low), F.lit(high)))
-    return df.agg(F.count(column).alias("n"), q.alias("_q")).select(
-        "n", F.col("_q")[0].alias("p01"), F.col("_q")[1].alias("p99")
-    )
+def percentile_bounds(df: DataFrame, column: str, low: float, high: float, scope: Sequence[str] = ()) -> DataFrame:
+    """(p01, p99): exact linearly interpolated quantiles of ``column``; one row, or one per scope."""
+    bounds = group_quantiles(df, [column], (low, high), scope)
+    return bounds.select(*scope, F.col(column)[0].alias("p01"), F.col(column)[1].alias("p99"))
+
 
+def _attached(df: DataFrame, values: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """``df`` with the values of its scope: one row for all, or one small row per scope."""
+    return df.join(F.broadcast(values), list(scope), "left") if scope else with_scalars(df, values)
 
-def trim_percentiles(tagged: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE) -> DataFrame:
+
+def trim_percentiles(tagged: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE,
+                     scope: Sequence[str] = ()) -> DataFrame:
     """Tag survivors priced outside [p1, p99] of the survivors as 'price_tail'.
 
     The bounds are a one-row aggregate, computed once and inlined as scalar values.
     """
     alive = tagged.where(F.col("reject_reason").isNull())
-    bounds = percentile_bounds(alive, "price_kzt", prof.trim_low, prof.trim_high)
-    out = with_scalars(tagged, bounds, ("p01", "p99"))
+    bounds = percentile_bounds(alive, "price_kzt", prof.trim_low, prof.trim_high, scope)
+    out = _attached(tagged, bounds, scope)
     tail = ~F.col("price_kzt").between(F.col("p01"), F.col("p99"))
     return out.withColumn(
         "reject_reason",
@@ -221,11 +233,15 @@ def trim_percentiles(tagged: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFIL
     )
 
 
-def impute_median(df: DataFrame, column: str = "rooms", kept: Column | None = None) -> DataFrame:
-    """Fill NULLs of an integer column with the median of the kept rows, half to even."""
+def impute_median(df: DataFrame, column: str = "rooms", kept: Column | None = None,
+                  scope: Sequence[str] = ()) -> DataFrame:
+    """Fill NULLs of an integer column with the median of the kept rows, half to even.
+
+    For columns with few distinct values, such as room counts: their counts are merged in one task.
+    """
     kept = F.col("reject_reason").isNull() if kept is None else kept
-    med = df.where(kept).agg(F.rint(F.median(column)).cast("int").alias("_median"))
-    out = with_scalars(df, med)
+    med = df.where(kept).groupBy(*scope).agg(F.rint(F.median(column)).cast("int").alias("_median"))
+    out = _attached(df, med, scope)
     return out.withColumns(
         {
             f"{column}_imputed": F.col(column).isNull() & F.col("_median").isNotNull(),
@@ -248,7 +264,7 @@ def fill_constants(df: DataFrame) -> DataFrame:
     )
 
 
-def finish_listings(df: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE) -> DataFrame:
+def finish_listings(df: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE, scope: Sequence[str] = ()) -> DataFrame:
     """Derived cleaning columns: unit price, district, room median and fill values."""
     df = df.withColumns(
         {
@@ -256,7 +272,7 @@ def finish_listings(df: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE) ->
             "district": T.normalize_district("district_raw", prof.districts),
         }
     )
-    df = impute_median(df, "rooms").withColumn("address_raw", F.col("address"))
+    df = impute_median(df, "rooms", scope=scope).withColumn("address_raw", F.col("address"))
     return fill_constants(df)
 
 

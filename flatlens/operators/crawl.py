@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens import profile as P
+from flatlens.functions import numeric as N
+from flatlens.functions import text as T
 from flatlens.sources import pages as PG
 
 MAX_PAGES = 10_000
@@ -153,6 +155,46 @@ def crawl_positions(cards: DataFrame, span: int = 1024) -> DataFrame:
     ).drop("_off")
 
 
+def flag_text(flag: Column) -> Column:
+    """A flag spelled as the listing exports spell it: 'True' or 'False'."""
+    return F.when(flag, F.lit("True")).otherwise(F.lit("False"))
+
+
+def raw_listings(cards: DataFrame, crawls: DataFrame, prof: P.MarketProfile = P.DEFAULT_PROFILE) -> DataFrame:
+    """Labelled cards as raw listing rows: the 18 columns of an export as text, and crawl order.
+
+    Rows beyond their crawl's listing cap are left out. ``crawl_pos`` numbers the cards of a crawl.
+    """
+    district, address = T.parse_location("subtitle")
+    facts = T.snippet_facts("description", prof)
+    rows = cards.select(
+        "crawl_id", "page_no", "card_no", "listing_id", "is_newbuild",
+        T.strip_ws("title").alias("title"),
+        N.digits_to_long("price_text").alias("price_kzt"),
+        district.alias("district"), address.alias("address"),
+        T.parse_title_floor("title").alias("floor_info"),
+        T.parse_title_area("title").alias("area_m2"),
+        T.parse_title_rooms("title").alias("rooms"),
+        *[facts[c].alias(c) for c in ("build_year", "residential_complex", "house_type",
+                                      "ceiling_height", "bathroom")],
+        F.lit(None).cast("string").alias("developer"),
+        "snippet", "listing_url",
+    )
+    caps = crawls.select("crawl_id", "listing_cap")
+    rows = crawl_positions(rows).join(caps, "crawl_id", "left")
+    rows = rows.where(F.col("listing_cap").isNull() | (F.col("crawl_pos") <= F.col("listing_cap")))
+    return rows.select(
+        "crawl_id", "page_no", "card_no", "crawl_pos", "listing_id",
+        flag_text(F.col("is_newbuild")).alias("is_newbuild"), "title",
+        F.col("price_kzt").cast("string").alias("price_kzt"), "district", "address", "floor_info",
+        F.col("area_m2").cast("string").alias("area_m2"), F.col("rooms").cast("string").alias("rooms"),
+        F.col("build_year").cast("string").alias("build_year"), "residential_complex", "house_type",
+        F.col("ceiling_height").cast("string").alias("ceiling_height"), "bathroom", "developer",
+        F.col("snippet").alias("description_snippet"), "listing_url",
+        flag_text(F.lit(False)).alias("detail_fetched"),
+    )
+
+
 def crawl_page_audit(result_pages: DataFrame, selected: DataFrame, items: DataFrame) -> DataFrame:
     """Per (crawl, pass): fetches, failures, refetches, counted pages and their cards."""
     fetches = result_pages.select("page_id", *PASS_KEYS, "page_no", "http_status").join(

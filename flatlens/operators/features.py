@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flatlens import profile as P
 from flatlens.functions import text as T
+from flatlens.operators.quantiles import group_quantiles
 from flatlens.operators.scalars import scalar
 
 
@@ -38,8 +39,7 @@ def quantile_bins(df: DataFrame, column: str, labels, out: str) -> DataFrame:
     """
     k = len(labels)
     qs = [i / k for i in range(k + 1)]
-    edges = df.agg(F.percentile(F.col(column), F.array(*[F.lit(q) for q in qs])).alias("_e"))
-    e = scalar(edges, "_e")
+    e = scalar(group_quantiles(df, [column], qs), column)
     distinct_edges = F.size(F.array_distinct(e)) == F.lit(k + 1)
     x = F.col(column)
     label = F.lit(None).cast("string")

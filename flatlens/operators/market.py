@@ -1,7 +1,7 @@
 """Market questions over cleaned listings, and the comparisons and findings built on them.
 
 Group tables are sorted on unrounded values and rounded half to even afterwards. Medians
-are exact (``median`` keeps a value-to-count map per group, combined map-side), and every
+are exact and found by rank, so no group's values meet in one task, and every
 sort names a tie-break so results do not depend on partitioning. Positions are numbered
 over the already-aggregated result, which has one row per group.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flatlens import profile as P
 from flatlens.operators import features as FE
+from flatlens.operators.quantiles import with_medians
 from flatlens.operators.scalars import scalar
 from flatlens.operators.statistics import pearson_pair
 
@@ -23,11 +24,9 @@ def _rint(c: Column) -> Column:
 
 def q1_district_prices(df: DataFrame) -> DataFrame:
     """Mean and median unit price and count per district, dearest first."""
-    g = df.where(F.col("district").isNotNull()).groupBy("district").agg(
-        F.avg("price_per_m2").alias("_avg"),
-        F.median("price_per_m2").alias("_med"),
-        F.count("price_per_m2").alias("listings"),
-    )
+    df = df.where(F.col("district").isNotNull())
+    g = df.groupBy("district").agg(F.avg("price_per_m2").alias("_avg"), F.count("price_per_m2").alias("listings"))
+    g = with_medians(g, df, {"_med": "price_per_m2"}, ["district"])
     w = Window.orderBy(F.col("_avg").desc_nulls_last(), F.col("district").asc())
     return g.select(
         "district",
@@ -53,13 +52,9 @@ def q2_rooms_pearson(df: DataFrame) -> DataFrame:
 
 
 def q3_floor_level_prices(df: DataFrame) -> DataFrame:
-    g = (
-        df.withColumn("floor_level", FE.floor_level())
-        .where(F.col("floor_level").isNotNull())
-        .groupBy("floor_level")
-        .agg(F.avg("price_kzt").alias("_avg"), F.median("price_kzt").alias("_med"),
-             F.count("price_kzt").alias("listings"))
-    )
+    df = df.withColumn("floor_level", FE.floor_level()).where(F.col("floor_level").isNotNull())
+    g = df.groupBy("floor_level").agg(F.avg("price_kzt").alias("_avg"), F.count("price_kzt").alias("listings"))
+    g = with_medians(g, df, {"_med": "price_kzt"}, ["floor_level"])
     return g.orderBy(F.col("_avg").desc(), "floor_level").select(
         "floor_level",
         _rint(F.col("_avg")).alias("avg_price_kzt"),
@@ -69,15 +64,12 @@ def q3_floor_level_prices(df: DataFrame) -> DataFrame:
 
 
 def q4_building_type_prices(df: DataFrame) -> DataFrame:
-    g = df.withColumn("building_type", FE.building_type()).where(F.col("building_type").isNotNull())
-    aggs = []
-    for c in ("price_kzt", "price_per_m2"):
-        aggs += [
-            _rint(F.avg(c)).alias(f"{c}_mean"),
-            _rint(F.median(c)).alias(f"{c}_median"),
-            F.count(c).alias(f"{c}_count"),
-        ]
-    return g.groupBy("building_type").agg(*aggs).orderBy("building_type")
+    df = df.withColumn("building_type", FE.building_type()).where(F.col("building_type").isNotNull())
+    prices = ("price_kzt", "price_per_m2")
+    g = df.groupBy("building_type").agg(*[a for c in prices for a in (_rint(F.avg(c)).alias(f"{c}_mean"), F.count(c).alias(f"{c}_count"))])
+    g = with_medians(g, df, {f"_{c}": c for c in prices}, ["building_type"])
+    columns = [x for c in prices for x in (f"{c}_mean", _rint(F.col(f"_{c}")).alias(f"{c}_median"), f"{c}_count")]
+    return g.select("building_type", *columns).orderBy("building_type")
 
 
 def q5_top_microdistricts(df: DataFrame, k: int = 10, min_listings: int = 3) -> DataFrame:
@@ -100,26 +92,22 @@ def q5_top_microdistricts(df: DataFrame, k: int = 10, min_listings: int = 3) ->
 
 
 def q6_build_year_prices(df: DataFrame, min_listings: int = 3) -> DataFrame:
-    return (
-        df.where(F.col("build_year").isNotNull())
-        .groupBy("build_year")
-        .agg(_rint(F.median("price_per_m2")).alias("median_price_per_m2"),
-             _rint(F.avg("price_per_m2")).alias("avg_price_per_m2"),
-             F.count("price_per_m2").alias("listings"))
-        .where(F.col("listings") >= min_listings)
-        .orderBy("build_year")
-    )
+    df = df.where(F.col("build_year").isNotNull())
+    g = df.groupBy("build_year").agg(_rint(F.avg("price_per_m2")).alias("avg_price_per_m2"),
+                                     F.count("price_per_m2").alias("listings"))
+    g = with_medians(g.where(F.col("listings") >= min_listings), df, {"_med": "price_per_m2"}, ["build_year"])
+    return g.select("build_year", _rint(F.col("_med")).alias("median_price_per_m2"), "avg_price_per_m2", "listings").orderBy("build_year")
 
 
 def top_complexes(df: DataFrame, by: str = "price", k: int = 15, min_listings: int = 5,
                   key: str = "residential_complex") -> DataFrame:
     """Complexes with at least ``min_listings`` ids, by median unit price or by volume."""
-    g = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("listing_id").alias("n"), F.median("price_per_m2").alias("_med"))
-        .where(F.col("n") >= min_listings)
-    )
+    df = df.where(F.col(key).isNotNull())
+    g = df.groupBy(key).agg(F.count("listing_id").alias("n")).where(F.col("n") >= min_listings)
+    if by != "price":  # only the chosen complexes need a median
+        g = g.orderBy(F.col("n").desc(), F.col(key).asc()).limit(k)
+        df = df.join(F.broadcast(g.select(key)), key, "left_semi")
+    g = with_medians(g, df, {"_med": "price_per_m2"}, [key], few_groups=by != "price")
     order = (
         [F.col("_med").desc(), F.col(key).asc()]
         if by == "price"
@@ -135,27 +123,26 @@ def top_complexes(df: DataFrame, by: str = "price", k: int = 15, min_listings: i
 def market_summary(df: DataFrame) -> DataFrame:
     """One row: counts, districts, central values and ranges of the cleaned market."""
     new = F.coalesce(F.col("is_newbuild"), F.lit(False))
-    return df.agg(
+    summary = df.agg(
         F.count(F.lit(1)).alias("total_listings"),
         F.count_if(new).alias("new_builds"),
         F.count_if(~new).alias("secondary"),
         F.sort_array(F.collect_set("district")).alias("districts"),
         F.avg("price_kzt").alias("mean_price"),
-        F.median("price_kzt").alias("median_price"),
         F.avg("price_per_m2").alias("mean_price_per_m2"),
-        F.median("price_per_m2").alias("median_price_per_m2"),
         F.avg("area_m2").alias("mean_area"),
-        F.median("area_m2").alias("median_area"),
         F.min("price_kzt").alias("min_price"),
         F.max("price_kzt").alias("max_price"),
         F.min("price_per_m2").alias("min_price_per_m2"),
         F.max("price_per_m2").alias("max_price_per_m2"),
         F.min("build_year").alias("min_build_year"),
         F.max("build_year").alias("max_build_year"),
-    ).select(
+    )
+    medians = {"median_price": "price_kzt", "median_price_per_m2": "price_per_m2", "median_area": "area_m2"}
+    return with_medians(summary, df, medians).select(
         "total_listings", "new_builds", "secondary", "districts",
         F.size("districts").cast("int").alias("district_count"),
-        "mean_price", F.col("median_price").cast("double").alias("median_price"),
+        "mean_price", "median_price",
         "mean_price_per_m2", "median_price_per_m2", "mean_area", "median_area",
         "min_price", "max_price", "min_price_per_m2", "max_price_per_m2",
         "min_build_year", "max_build_year",
@@ -202,13 +189,13 @@ def segment_means(df: DataFrame) -> DataFrame:
 
 def segment_premium(df: DataFrame) -> DataFrame:
     new = F.coalesce(F.col("is_newbuild"), F.lit(False))
+    priced = df.select(F.when(new, F.col("price_per_m2")).alias("_new"), F.when(~new, F.col("price_per_m2")).alias("_secondary"))
     s = df.agg(
-        F.median(F.when(new, F.col("price_per_m2"))).alias("new_median"),
-        F.median(F.when(~new, F.col("price_per_m2"))).alias("secondary_median"),
         F.count_if(new).alias("_n_new"),
         F.count_if(~new).alias("_n_sec"),
         F.count(F.lit(1)).alias("_n"),
     )
+    s = with_medians(s, priced, {"new_median": "_new", "secondary_median": "_secondary"})
     return s.where((F.col("_n_new") > 0) & (F.col("_n_sec") > 0)).select(
         "new_median",
         "secondary_median",

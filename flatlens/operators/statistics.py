@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatlens.functions.numeric import round_half_even, safe_corr
+from flatlens.operators.quantiles import QUARTILES, group_quantiles
+from flatlens.operators.scalars import with_scalars
 
 NUMERIC_COLUMNS = (
     "price_kzt",
@@ -37,10 +39,10 @@ def describe_numeric(df: DataFrame, columns=NUMERIC_COLUMNS, places: int = 2) ->
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
-    wide = df.agg(*aggs)
+    quartiles = group_quantiles(df, columns, QUARTILES)
+    wide = with_scalars(df.agg(*aggs), quartiles.toDF(*[f"q{i}" for i in range(len(columns))]))
 
     def r(c):
         return round_half_even(c, places)
@@ -63,25 +65,18 @@ def describe_numeric(df: DataFrame, columns=NUMERIC_COLUMNS, places: int = 2) ->
 
 
 def _pair_matrix(df: DataFrame, columns, places: int | None) -> DataFrame:
-    """Long (x, y, r) rows for every ordered pair; each pair over its own complete rows."""
-    aggs = []
-    index = {}
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            index[(i, j)] = len(aggs)
-            aggs.append(safe_corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r{i}_{j}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            k = (min(i, j), max(i, j))
-            r = F.col(f"r{k[0]}_{k[1]}")
-            if places is not None:
-                r = round_half_even(r, places)
-            rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    """Long (x, y, r) rows for every ordered pair; each pair over its own complete rows.
+
+    Every row gives one (pair, x, y) entry per pair of columns, so a single correlation, grouped by
+    pair and combined map-side, covers them all.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = ", ".join(f"struct({no} as _no, double(`{a}`) as _x, double(`{b}`) as _y)" for no, (a, b) in enumerate(pairs))
+    found = df.select(F.expr(f"inline(array({entries}))")).groupBy("_no").agg(safe_corr(F.col("_x"), F.col("_y")).alias("r"))
+    names = ", ".join(f"struct({no} as _no, '{x}' as x, '{y}' as y)"
+                      for no, (a, b) in enumerate(pairs) for x, y in sorted({(a, b), (b, a)}))
+    out = df.sparkSession.range(1).select(F.expr(f"inline(array({names}))")).join(F.broadcast(found), "_no", "left")
+    return out.select("x", "y", (F.col("r") if places is None else round_half_even(F.col("r"), places)).alias("r"))
 
 
 def correlation_pairwise(df: DataFrame, columns=NUMERIC_COLUMNS, places: int = 3) -> DataFrame:

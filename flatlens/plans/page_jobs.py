@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens import profile as P
+from flatlens import session as S
 from flatlens.functions import numeric as N
 from flatlens.functions import text as T
 from flatlens.operators import crawl as CR
 from flatlens.operators import enrichment as E
-from flatlens.plans import page_stages
+from flatlens.plans import crawl_table, page_stages
 from flatlens.sources import pages as PG
 from flatlens.sources import tables
 
@@ -137,11 +138,6 @@ def enrich_missing_facts(spark: SparkSession, folder: str) -> DataFrame:
     return E.enrich_missing_facts(listings, page_stages.url_details(spark, folder))
 
 
-def _flag_text(flag):
-    """A flag spelled as the listing exports spell it: 'True' or 'False'."""
-    return F.when(flag, F.lit("True")).otherwise(F.lit("False"))
-
-
 def ingest_listings(spark: SparkSession, folder: str, prof: P.MarketProfile = P.DEFAULT_PROFILE,
                     fetch_details: bool = True) -> DataFrame:
     """Stored pages to the raw listing table (18 columns as text, plus crawl order).
@@ -150,37 +146,20 @@ def ingest_listings(spark: SparkSession, folder: str, prof: P.MarketProfile = P.
     facts), marked new-build from the same crawl's new-build pages, capped at each crawl's
     listing cap in crawl order, and optionally enriched from detail pages.
     """
-    cards = _labelled_cards(spark, folder)
-    crawls = _crawls(spark, folder)
-    district, address = T.parse_location("subtitle")
-    facts = T.snippet_facts("description", prof)
-    rows = cards.select(
-        "crawl_id", "page_no", "card_no", "listing_id", "is_newbuild",
-        T.strip_ws("title").alias("title"),
-        N.digits_to_long("price_text").alias("price_kzt"),
-        district.alias("district"), address.alias("address"),
-        T.parse_title_floor("title").alias("floor_info"),
-        T.parse_title_area("title").alias("area_m2"),
-        T.parse_title_rooms("title").alias("rooms"),
-        *[facts[c].alias(c) for c in ("build_year", "residential_complex", "house_type",
-                                      "ceiling_height", "bathroom")],
-        F.lit(None).cast("string").alias("developer"),
-        "snippet", "listing_url",
-    )
-    caps = crawls.select("crawl_id", "listing_cap")
-    rows = CR.crawl_positions(rows).join(caps, "crawl_id", "left")
-    rows = rows.where(F.col("listing_cap").isNull() | (F.col("crawl_pos") <= F.col("listing_cap")))
-    raw = rows.select(
-        "crawl_id", "page_no", "card_no", "listing_id",
-        _flag_text(F.col("is_newbuild")).alias("is_newbuild"), "title",
-        F.col("price_kzt").cast("string").alias("price_kzt"), "district", "address", "floor_info",
-        F.col("area_m2").cast("string").alias("area_m2"), F.col("rooms").cast("string").alias("rooms"),
-        F.col("build_year").cast("string").alias("build_year"), "residential_complex", "house_type",
-        F.col("ceiling_height").cast("string").alias("ceiling_height"), "bathroom", "developer",
-        F.col("snippet").alias("description_snippet"), "listing_url",
-        _flag_text(F.lit(False)).alias("detail_fetched"),
-    )
+    raw = CR.raw_listings(_labelled_cards(spark, folder), _crawls(spark, folder), prof).drop("crawl_pos")
     if not fetch_details:
         return raw
     enriched = E.enrich_missing_facts(raw, page_stages.url_details(spark, folder))
-    return enriched.withColumn("detail_fetched", _flag_text(F.col("detail_fetched")))
+    return enriched.withColumn("detail_fetched", CR.flag_text(F.col("detail_fetched")))
+
+
+def crawl_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned listings of every stored crawl, from a table that grows by one partition per crawl."""
+    out = S.lasting_path(spark, "crawl-listings", tables.table_path(folder, tables.RESULT_PAGES),
+                         tables.table_path(folder, tables.CRAWLS))
+    return crawl_table.refresh_crawl_table(_pages(spark, folder), _crawls(spark, folder), out)
+
+
+def market_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How each district's prices moved from crawl to crawl."""
+    return crawl_table.market_trend(crawl_listings(spark, folder), _crawls(spark, folder))

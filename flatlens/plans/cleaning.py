@@ -90,10 +90,10 @@ def write_cleaned(parsed: DataFrame, out_path: str, prof: P.MarketProfile = P.DE
     """
     spark = parsed.sparkSession
     # The first four stages end in two keep-first aggregates and two joins; the trim bounds
-    # and the room median each read their result again, so it is written once beside the
-    # output (durable if executors are lost) instead of being recomputed per reader.
+    # and the room median each read their result again, so it is written once to the
+    # work folder (durable if executors are lost) instead of being recomputed per reader.
     first_stages = C.tag_removal_stages(parsed, prof)
-    first_stages = S.materialize(first_stages, f"{out_path}/first_stages")
+    first_stages = S.materialize(first_stages, S.work_path(spark, "first-stages"))
     tagged = C.finish_listings(C.trim_percentiles(first_stages, prof), prof)
     stored = tagged.select(*CLEAN_COLUMNS, *STORED_EXTRA).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), "kept").otherwise("rejected")
@@ -174,7 +174,7 @@ def clean_csv_exports(spark: SparkSession, exports: str, out: str,
     if not S.path_exists(spark, f"{path}/funnel/_SUCCESS"):
         rows = csv_io.read_listings_csv(spark, exports, C.RAW_COLUMNS, origin=True)
         rows = S.materialize(rows.withColumn("_ids", F.array_contains("header", "listing_id")).drop("header"),
-                             f"{path}/rows")
+                             S.work_path(spark, "csv-rows"))
         new, old = (C.parse_listings(rows.where(F.col("_ids") == ids).drop("_ids"), prof, ids) for ids in (True, False))
         write_cleaned(new.unionByName(old), path, prof)
     return cleaned_from_stage(spark, path).select(*CLEAN_COLUMNS)

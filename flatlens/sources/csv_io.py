@@ -3,8 +3,7 @@
 Reading: headed UTF-8 files (a leading byte-order mark is dropped), quoted fields may hold
 commas, doubled quotes and new lines, and the usual missing-value tokens read as NULL. Every
 value stays text. Columns are found by the header of their own file, in any order and letter
-case, so exports of different layouts can lie in one folder. Because quoted new lines make a
-file unsplittable, each file is read whole by one task; large exports should be many files.
+case, so exports of different layouts can lie in one folder. Large files are read by many tasks.
 The stable row order is (file name, position in file).
 
 Writing: header in every part file, minimal quoting with doubled quotes, NULL as an empty
@@ -13,17 +12,15 @@ field, whole numbers without a fraction, replacing the target folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatlens.sources.csv_records import read_records
+
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "-nan", "NULL", "null", "None", "<NA>", "#N/A")
 BOM = "\ufeff"
 
 
-#: Fields read per line; a wider file loses the fields beyond.
-MAX_FIELDS = 64
-
-
 def read_listings_csv(spark: SparkSession, path: str, columns, origin: bool = False) -> DataFrame:
     """Read CSV exports as text columns ``columns`` (by header name) plus ``row_no``.
 
@@ -31,32 +28,15 @@ def read_listings_csv(spark: SparkSession, path: str, columns, origin: bool = Fa
     columns are NULL. With ``origin``, ``source_file`` and ``header`` (the lower-cased column names
     of that file) are added.
     """
-    names = [f"_c{i}" for i in range(MAX_FIELDS)]
-    lines = (
-        spark.read.schema(", ".join(f"{n} string" for n in names))
-        .option("header", False)
-        .option("recursiveFileLookup", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("encoding", "UTF-8")
-        .csv(path)
-        .select(F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_id"),
-                F.array(*names).alias("_fields"))
-    )
-    # The first line of a file is its header; the others are numbered after those of earlier files.
-    files = lines.groupBy("_file").agg(F.min("_id").alias("_first"), (F.count(F.lit(1)) - 1).alias("_n"),
-                                       F.min_by("_fields", "_id").alias("_header"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    header = F.transform("_header", lambda h: F.coalesce(F.lower(F.trim(F.ltrim(h, F.lit(BOM)))), F.lit("")))
-    places = F.array(*[F.array_position(header, c.lower()) for c in columns])
-    files = files.select("_file", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-                         places.alias("_places"), header.alias("header"))
-    rows = lines.join(files, "_file").where("_id > _first")
-    values = [F.try_element_at("_fields", F.nullif(F.col("_places")[i], F.lit(0)).cast("int")) for i in range(len(columns))]
-    return rows.select((F.col("_offset") + F.col("_id") - F.col("_first") - 1).alias("row_no"),
+    records, files = read_records(spark, path)
+    header = F.transform("header", lambda h: F.lower(F.trim(F.ltrim(h, F.lit(BOM)))))
+    files = files.select("file", "header_record", "headers", header.alias("header"),
+                         F.array(*[F.array_position(header, c.lower()) for c in columns]).alias("places"))
+    rows = records.join(F.broadcast(files), "file").where("record > header_record")  # one small row per file
+    values = [F.try_element_at("fields", F.nullif(F.col("places")[i], F.lit(0)).cast("int")) for i in range(len(columns))]
+    return rows.select((F.col("record") - F.col("headers")).alias("row_no"),
                        *[F.when(~v.isin(*NULL_TOKENS), v).alias(c) for v, c in zip(values, columns)],
-                       *([F.col("_file").alias("source_file"), "header"] if origin else []))
+                       *([F.col("file").alias("source_file"), "header"] if origin else []))
 
 
 def _plain_number(c: str):

@@ -15,6 +15,7 @@ broken nesting, missing end tags and very deep trees cost nothing extra.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -80,6 +81,8 @@ class _Page:
         self.doubted: dict[int, frozenset[str]] = {}  # forms and containers with telling names
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.open = [0]
+        self.depths: dict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
+        self.block = [0]  # the nearest element around or at each one that isn't inline
         self.parts: list[str] = []
         self.linked = 0
         self._read(html)
@@ -89,10 +92,7 @@ class _Page:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                at = self.open[-1]
-                while self.tag[at] in INLINE:
-                    at = self.parent[at]
-                self.blocks.append((at, text, min(self.linked, len(text))))
+                self.blocks.append((self.block[self.open[-1]], text, min(self.linked, len(text))))
             self.parts.clear()
             self.linked = 0
 
@@ -100,22 +100,23 @@ class _Page:
         if text and not self.left_out[self.open[-1]]:
             text = unescape(text) if "&" in text else text
             self.parts.append(text)
-            if self.links:
+            if self.depths["a"]:
                 self.linked += len(text)
 
     def _close(self, tags, stops=()) -> None:
         """Close the innermost open element with one of ``tags``, unless one of ``stops`` is nearer."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.tag[self.open[depth]]
-            if tag in tags:
-                self.links -= sum(self.tag[i] == "a" for i in self.open[depth:])
-                del self.open[depth:]
-                return
-            if tag in stops:
-                return
+        depth = self._deepest(tags)
+        if depth and depth >= self._deepest(stops):
+            for at in self.open[depth:]:
+                self.depths[self.tag[at]].pop()
+            del self.open[depth:]
+
+    def _deepest(self, tags) -> int:
+        """Depth of the innermost open element with one of ``tags``; 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
 
     def _read(self, html: str) -> None:
-        at, self.links, count = 0, 0, {}
+        at = 0
         while token := _TOKEN.search(html, at):
             self._text(html[at:token.start()])
             at = token.end()
@@ -130,8 +131,7 @@ class _Page:
             elif tag == "br":
                 self._text(" ")
             if token["end"]:
-                if count.get(tag):  # end tags of elements that were never opened are common
-                    self._close((tag,))
+                self._close((tag,))
                 continue
             if tag in VOID:
                 continue
@@ -139,10 +139,10 @@ class _Page:
                 self._close(*ENDS[tag])
             elif tag not in INLINE:
                 self._close(("p",), ("table", "td", "th", "li", "div", "section", "article", "body", "button"))
-            count[tag] = count.get(tag, 0) + 1
             above = self.open[-1]
             self.tag.append(tag)
             self.parent.append(above)
+            self.block.append(self.block[above] if tag in INLINE else len(self.tag) - 1)
             hidden, against = False, frozenset()
             if token["attributes"].strip():
                 hidden, against = _judged(tag, token["attributes"], self.tag[above], self.in_article[above])
@@ -150,19 +150,15 @@ class _Page:
                 self.doubted[len(self.tag) - 1] = against
                 against = frozenset()
             self.in_article.append(self.in_article[above] or tag in ("article", "main"))
-            self.left_out.append(self.left_out[above] or tag in SKIPPED or (tag == "header" and not self._inside("article"))
+            self.left_out.append(self.left_out[above] or tag in SKIPPED or (tag == "header" and not self.depths["article"])
                                  or hidden or bool(against))
             if tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}[\\s/>]", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
+            self.depths[tag].append(len(self.open))
             self.open.append(len(self.tag) - 1)
-            self.links += tag == "a"
         self._text(html[at:])
 
-    def _inside(self, tag: str) -> bool:
-        return any(self.tag[i] == tag for i in self.open)
-
-
     def without(self, dropped) -> list[bool]:
         """For every element, whether it lies outside all ``dropped`` ones."""
         stays = [True] * len(self.tag)

@@ -7,8 +7,9 @@ vector would, with the asked confidence, have shown up by now.
 
 The upper levels of the kd-tree, fitted on a bounded sample of projections, cut the table into
 cells; each cell gets the lower levels inside a task. A query first searches its own cell. The
-distance that it finds there then rules out, by the same test, most other cells, and only the
-rest are searched. So queries meet the cells they need, never the whole table.
+distance that it finds there then rules out other cells and, in the cells that remain, other
+vectors by their projections alone; only the rest are compared in full. How many remain depends on
+the data: the closer the neighbours are against the average distance, the fewer.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from flatlens.llm import tables as T
 
-DIRECTIONS, LEAF = 8, 64
+DIRECTIONS, LEAF = 32, 64
 
 
 def chi_square_quantile(confidence: float, freedom: int) -> float:
@@ -79,33 +80,37 @@ class KdTree:
             heapq.heappush(waiting, (beyond, far, (*sides[:axis], longer, *sides[axis + 1:])))
 
 
-def search(tree: KdTree, ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, point: np.ndarray,
-           count: int, limit: float, reach: float = np.inf) -> list[tuple[float, int]]:
-    """The nearest ``count`` (distance, id) that the test lets through; ``reach`` is the distance
-    within which the query already has enough neighbours."""
+def search(tree: KdTree, ids: np.ndarray, vectors: np.ndarray, points: np.ndarray, query_id: int, query: np.ndarray,
+           point: np.ndarray, count: int, limit: float, reach: float = np.inf) -> tuple[list[tuple[float, int]], int]:
+    """The nearest ``count`` (distance, id) that the test lets through, and how many vectors were
+    compared in full; ``reach`` is the distance within which the query already has enough neighbours."""
     best: list[tuple[float, int]] = []
+    compared = 0
     for projected, cell in tree.nearby(point):
         if projected > limit * reach ** 2:
             break
         rows = tree.cells[cell]
+        rows = rows[((points[rows] - point) ** 2).sum(1) <= limit * reach ** 2]
         if not len(rows):
             continue
+        compared += len(rows)
         distance = np.sqrt(((vectors[rows] - query) ** 2).sum(1))
         best += [(d, i) for d, i in zip(distance.tolist(), ids[rows].tolist()) if d <= reach and i != query_id]
         if len(best) >= count:
             best = heapq.nsmallest(count, best)
             reach = min(reach, best[-1][0])
-    return heapq.nsmallest(count, best)
+    return heapq.nsmallest(count, best), compared
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", count: int = 10,
-            confidence: float = 0.99, sample_rows: int = 20_000, cell_rows: int = 8_192, seed: int = 11) -> DataFrame:
+            confidence: float = 0.9, sample_rows: int = 20_000, cell_rows: int = 8_192, seed: int = 11) -> DataFrame:
     """(query_id, rank, vec_id, score): about the nearest ``count`` vectors of every query.
 
     The score is the Euclidean distance in double precision; ties go to the smaller id. A query
     isn't its own neighbour. Vectors that are NULL, zero, of another length than most, or hold NULL
     or non-finite components take no part, nor do rows without an id. Repeated ids count once per
-    row. ``confidence`` is that of the stopping test for each neighbour.
+    row. ``confidence`` is that of the stopping test for each neighbour. Cells with more than twice
+    ``cell_rows`` vectors are searched in slices, one task each.
     """
     usable = _usable(vectors, id_col, vector_col)
     width = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
@@ -153,7 +158,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
         out: list[tuple[int, int, float]] = []
         for query_id, query, reach in zip(asked.column("id").to_pylist(), asked_for, asked.column("reach").to_pylist()):
             if tree:
-                hits = search(tree, ids, own, query_id, query, query @ directions, count, limit, np.inf if reach is None else reach)
+                hits = search(tree, ids, own, projected, query_id, query, query @ directions, count, limit,
+                                 np.inf if reach is None else reach)[0]
                 out += [(query_id, i, d) for d, i in hits]
         columns = list(zip(*out)) or [(), (), ()]
         return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
@@ -163,15 +169,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     index = T.staged(T.map_batches(rows, place, "id long, vector array<double>, cell long"), "vector-cells")
     asked = _usable(queries, id_col, vector_col).where(F.size("vector") == width).dropDuplicates(["id"])
     asked = T.staged(T.map_batches(asked, place, "id long, vector array<double>, cell long"), "queries")
-    in_cells = index.groupBy("cell")
-    home = T.staged(in_cells.cogroup(asked.withColumn("reach", F.lit(None).cast("double")).groupBy("cell")).applyInArrow(
+    # One row per cell, so at most as many as the sample.
+    crowd = index.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (2 * cell_rows)).alias("slices"))
+    crowd = T.staged(crowd, "slices")
+    in_cells = index.join(F.broadcast(crowd), "cell").select(
+        "id", "vector", "cell", F.expr("pmod(xxhash64(id), slices)").alias("slice")).groupBy("cell", "slice")
+
+    def in_slices(asked: DataFrame):
+        return asked.join(F.broadcast(crowd), "cell").select(
+            "id", "vector", "reach", "cell", F.explode(F.expr("sequence(0L, slices - 1)")).alias("slice")).groupBy("cell", "slice")
+
+    home = T.staged(in_cells.cogroup(in_slices(asked.withColumn("reach", F.lit(None).cast("double")))).applyInArrow(
         look, found_schema), "neighbours")
     # With fewer than ``count`` neighbours at home, nothing can be ruled out yet.
     reach = home.groupBy(F.col("query_id").alias("id")).agg(
-        F.when(F.count(F.lit(1)) >= count, F.max("score")).alias("reach"))
+        F.get(F.sort_array(F.collect_list("score")), F.lit(count - 1)).alias("reach"))
     elsewhere = T.map_batches(asked.join(reach, "id", "left").select("id", "vector", "cell", "reach"), visit,
                               "id long, vector array<double>, cell long, reach double")
-    away = in_cells.cogroup(elsewhere.groupBy("cell")).applyInArrow(look, found_schema)
+    away = in_cells.cogroup(in_slices(elsewhere)).applyInArrow(look, found_schema)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return home.union(away).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
         "query_id", "rank", "vec_id", "score")

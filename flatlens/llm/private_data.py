@@ -113,7 +113,7 @@ def candidates(text: str) -> Iterator[tuple[int, int, int]]:
     """(start, kind, end) of everything that might be personal data; spans may overlap."""
     yield from _numbers(text)
     if "[.]" in text or "(.)" in text or " . " in text:
-        yield from ((m.start(), 1, m.end()) for m in _SPACED_IP.finditer(text))
+        yield from ((m.start(), 1, m.end()) for m in _SPACED_IP.finditer(text) if max(map(int, _GROUP.findall(m[0]))) <= 255)
     for match in _SPELLED_AT.finditer(text):
         start = match.start()
         while start and text[start - 1] in _LOCAL:
@@ -172,7 +172,7 @@ def example_texts(count: int, seed: int) -> list[tuple[str, list[tuple[int, int]
         return word + " at " + pick.choice(("home.Then", "work.It", "noon.We", "5.30", "10.15", "www.example.org", "example.com", "mail.com", "corp.de"))
 
     def address() -> str:
-        return pick.choice(("[.]", "(.)", " . ")).join(str(pick.randint(1, 254)) for _ in range(4))
+        return pick.choice(("[.]", "(.)", " . ")).join(str(pick.choice((pick.randint(0, 255), pick.randint(0, 255), pick.randint(0, 20)))) for _ in range(4))
 
     def other() -> str:
         """A look-alike; one as long as a card has a wrong check digit, or it would be a card."""
@@ -185,8 +185,10 @@ def example_texts(count: int, seed: int) -> list[tuple[str, list[tuple[int, int]
 
     phones = ("(999) 999-9999", "999-999-9999", "999.999.9999", "0999 9999999", "09 99 99 99 99", "0099 999 9999999", "999 999 999", "(099) 9999 9999", "+9 999 999 9999", "9999999999")
     others = ("99999999", "2099-09-09 09", "09.09.2099", "999/9999/99", "9999999999999999", "978-9-99-999999-9", "2019-2024", "99.99.9999 99", "9999999999", "9 999 999", "99999-999", "9 . 99 . 99 . 9")
+    #: Numbered parts of a document look like addresses, but count from one.
+    numbered = lambda: " . ".join(str(pick.choice((pick.randint(0, 9), pick.randint(1, 30)))) for _ in range(4))
     lead = {1: ("call me at", "my phone is", "tel:", "fax", "mobile", "card", "pay with visa", "credit card number", "write to", "mail:", "Telefon", "llame al", "contact"),
-            0: ("order", "invoice no.", "version", "isbn", "since", "ticket #", "total $", "serial", "from", "date", "ref", "page")}
+            0: ("order", "invoice no.", "version", "isbn", "since", "ticket #", "total $", "serial", "from", "date", "ref", "page", "see section", "chapter", "step")}
     plain = ("the", "of that", "and", "Haus", "para", "dans les", "were", "then", "", "it is")
     phone, common = lambda: number(pick.choice(phones)), sorted(_BEFORE_AT)
     out = []
@@ -199,13 +201,15 @@ def example_texts(count: int, seed: int) -> list[tuple[str, list[tuple[int, int]
                 shape = re.sub("[0-9]", "9", parts[0][0])
                 parts = beside(parts[0][0], card if make is card else lambda: number(shape))
         else:
-            parts = [(pick.choice((other, other, place))(), True)]
+            parts = [(pick.choice((other, other, other, place, place, numbered))(), True)]
         # Phone formats without a telling word are ambiguous, so most true examples have one.
         told = true or parts[0][0].split(" ")[0] in _BEFORE_AT and pick.random() < 0.3  # "contact us at example.com"
         word = pick.choice(lead[int(told)] if pick.random() < 0.8 else plain)
         if true and make is spelled:  # "ann at mail.com" is an address only where the words around it say so
             bare = re.search(r" at [^ ]+\.", parts[0][0], re.IGNORECASE)
             word = pick.choice(("write to", "mail:", "contact", "my email is", "correo") if bare or pick.random() < 0.8 else plain)
+        if true and make is address and pick.random() < 0.8:
+            word = pick.choice(("server at", "host", "ip", "log in to", "login from", "ip address", "connect to host"))
         text, spans = f"{pick.choice(plain)} {word} ", []
         for no, (own, counts) in enumerate(parts):
             text += pick.choice((" ", " ", "  ", " / ")) if no else ""

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import re
 
 import numpy as np
@@ -182,3 +183,46 @@ def test_nearest_vectors_match_brute_force(spark):
         order = sorted((float(np.sqrt(((p - points[query]) ** 2).sum())), i) for i, p in enumerate(points) if i != query)
         hits += len(set(ids) & {i for _, i in order[:10]})
     assert hits / (10 * len(found)) >= 0.9
+
+
+def test_neighbours_are_found_without_comparing_every_vector():
+    rng = np.random.default_rng(2)
+    points = rng.standard_normal((40, 64))[rng.integers(0, 40, 4000)] + 0.8 * rng.standard_normal((4000, 64))
+    projected = points @ np.random.default_rng(11).standard_normal((64, nearest.DIRECTIONS))
+    tree, limit = nearest.KdTree(projected, 6), nearest.chi_square_quantile(0.9, nearest.DIRECTIONS)
+    hits = compared = 0
+    for query in range(0, 4000, 100):
+        found, full = nearest.search(tree, np.arange(4000), points, projected, query, points[query], projected[query], 10, limit)
+        distance = ((points - points[query]) ** 2).sum(1)
+        distance[query] = np.inf
+        hits += len({i for _, i in found} & set(np.argsort(distance)[:10].tolist()))
+        compared += full
+    assert hits / 400 >= 0.9
+    assert compared / (40 * 4000) < 0.4
+
+
+def test_equal_vectors_and_crowded_cells_are_searched_in_slices(spark):
+    rng = np.random.default_rng(3)
+    points = np.vstack([rng.standard_normal((50, 16)), 5 + 0.01 * rng.standard_normal((450, 16))])
+    vectors = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = nearest.nearest(vectors, vectors.where("vec_id in (0, 100)"), cell_rows=16, confidence=0.999999).collect()
+    for query in (0, 100):
+        distance = np.sqrt(((points - points[query]) ** 2).sum(1))
+        distance[query] = np.inf
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == np.argsort(distance)[:10].tolist()
+
+
+def test_numbered_sections_are_no_addresses():
+    model = private_data.trained()
+    find = lambda text: [(kind, text[start:end]) for start, kind, end, _ in private_data.private_spans([text], *model)[0]]
+    # Made-up addresses, and look-alikes.
+    assert find("server at 192[.]168[.]4[.]21 is up") == [(1, "192[.]168[.]4[.]21")]
+    assert find("log in to 10 . 0 . 12 . 7 now") == [(1, "10 . 0 . 12 . 7")]
+    assert find("host 999[.]999[.]999[.]999 down") == find("see section 3 . 4 . 5 . 6 there") == []
+
+
+def test_time_of_unclosed_elements_grows_with_their_number():
+    started = time.monotonic()
+    for page in ("<center>" * 100_000 + "text", "<b>" * 50_000 + "<p>text</p>" * 50_000, "<div>text" * 50_000):
+        assert "text" in main_text.main_text(page)
+    assert time.monotonic() - started < 20

@@ -17,7 +17,6 @@ from flatlens.operators import dedup_groups as DG
 from flatlens.operators import features as FE
 from flatlens.operators import market as M
 from flatlens.operators import statistics as ST
-from flatlens.operators.scalars import scalar, with_scalars
 from flatlens.plans import cleaning as PC
 from flatlens.plans import market_jobs as MJ
 from flatlens.sources import csv_io, json_io, tables
@@ -123,90 +122,6 @@ def analyze_market(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-QUESTIONS = (
-    ("q1", "Какие районы дороже всего за квадратный метр?"),
-    ("q2", "Как число комнат связано с ценой за квадратный метр?"),
-    ("q3", "Дороже ли первый и последний этажи?"),
-    ("q4", "Как цена зависит от этажности здания?"),
-    ("q5", "Какие микрорайоны самые дорогие?"),
-    ("q6", "Как цена меняется с годом постройки?"),
-)
-
-
-def export_analytics_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The eleven dashboard documents, built by Spark, written as one JSON text each."""
-    out = out or S.work_path(spark, "analytics_json")
-    df = PC.cleaned_listings(spark, folder)
-    a = market_answers(df)
-    summary = M.market_summary(df)
-    desc_long = a["describe_numeric"].select(
-        "stat_column", F.inline(F.array(*[
-            F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("v"))
-            for s in ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
-        ]))
-    )
-    stats = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    describe = desc_long.agg(
-        json_io.matrix(desc_long, "stat", "stat_column", "v", stats, list(ST.NUMERIC_COLUMNS))
-        .alias("describe")
-    )
-    docs = {
-        "summary": with_scalars(summary, describe).select(F.struct(
-            F.col("total_listings").alias("totalListings"), F.col("new_builds").alias("newBuilds"),
-            "secondary", "districts", F.col("district_count").alias("districtCount"),
-            F.col("median_price").alias("medianPrice"), F.col("mean_price").alias("meanPrice"),
-            F.col("median_price_per_m2").alias("medianPricePerM2"),
-            F.col("mean_price_per_m2").alias("meanPricePerM2"),
-            F.col("median_area").alias("medianArea"), F.col("mean_area").alias("meanArea"),
-            F.col("min_price").alias("minPrice"), F.col("max_price").alias("maxPrice"),
-            F.col("min_price_per_m2").alias("minPricePerM2"),
-            F.col("max_price_per_m2").alias("maxPricePerM2"), "describe",
-        ).alias("doc")),
-        "correlations": a["correlations"].agg(
-            json_io.matrix(a["correlations"], "y", "x", "r", list(ST.NUMERIC_COLUMNS)).alias("doc")
-        ),
-        "q1_districts": a["q1_district_prices"].agg(F.transform(F.sort_array(F.collect_list(F.struct(
-            "position", "district", "avg_price_per_m2", "median_price_per_m2", "listings"))),
-            lambda r: F.struct(r["district"].alias("district"), r["avg_price_per_m2"].alias("avgPricePerM2"),
-                               r["median_price_per_m2"].alias("medianPricePerM2"),
-                               r["listings"].alias("listings"))).alias("doc")),
-        "q2_rooms": a["q2_rooms_pearson"].select(F.struct(
-            "pearson", scalar(a["q2_rooms_spearman"], "spearman").alias("spearman"),
-            scalar(a["q2_room_prices"].agg(F.sort_array(F.collect_list(F.struct(
-                "rooms", F.col("avg_price_per_m2").alias("avgPricePerM2"), "listings"))).alias("b")),
-                "b").alias("byRoomCount"),
-        ).alias("doc")),
-        "q3_floor_level": a["q3_floor_level_prices"].agg(F.transform(
-            F.sort_array(F.collect_list(F.struct((-F.col("avg_price_kzt")).alias("k"),
-                                                 "floor_level", "avg_price_kzt", "median_price_kzt",
-                                                 "listings"))),
-            lambda r: F.struct(r["floor_level"].alias("floorLevel"), r["avg_price_kzt"].alias("avgPrice"),
-                               r["median_price_kzt"].alias("medianPrice"), r["listings"].alias("listings"))
-        ).alias("doc")),
-        "q4_building_type": a["q4_building_type_prices"].agg(F.sort_array(F.collect_list(F.struct(
-            F.col("building_type").alias("buildingType"), *[c for c in a["q4_building_type_prices"].columns
-                                                             if c != "building_type"]))).alias("doc")),
-        "q5_microdistricts": a["q5_top_microdistricts"].agg(F.transform(F.sort_array(F.collect_list(
-            F.struct("position", "microdistrict", "avg_price_per_m2", "listings"))),
-            lambda r: F.struct(r["microdistrict"].alias("microdistrict"),
-                               r["avg_price_per_m2"].alias("avgPricePerM2"),
-                               r["listings"].alias("listings"))).alias("doc")),
-        "q6_build_year": a["q6_build_year_prices"].agg(F.sort_array(F.collect_list(F.struct(
-            F.col("build_year").alias("buildYear"), F.col("median_price_per_m2").alias("medianPricePerM2"),
-            F.col("avg_price_per_m2").alias("avgPricePerM2"), "listings"))).alias("doc")),
-        "insights": a["market_findings"].agg(F.transform(F.sort_array(F.collect_list(
-            F.struct("ordinal", "text"))), lambda r: r["text"]).alias("doc")),
-        "questions": spark.range(1).select(F.create_map(
-            *[x for k, v in QUESTIONS for x in (F.lit(k), F.lit(v))]).alias("doc")),
-    }
-    out_df = None
-    for name, d in docs.items():
-        part = d.select(F.lit(name).alias("document"), F.to_json("doc").alias("json"))
-        out_df = part if out_df is None else out_df.unionByName(part)
-    out_df.write.mode("overwrite").partitionBy("document").text(out)
-    return spark.read.text(out).select("document", F.col("value").alias("json"))
-
-
 CHARTS = (
     "box_stats", "histogram_iqr", "histogram_density_by_segment", "histogram_build_year",
     "kde_by_district", "violin_stats", "hexbin_area_price", "linear_trend", "scatter_points",

@@ -13,8 +13,11 @@ from flatlens import profile as P
 from flatlens import session as S
 from flatlens.functions import numeric as N
 from flatlens.functions import text as T
+from flatlens.operators import cleaning as C
+from flatlens.operators import complexes
 from flatlens.operators import crawl as CR
 from flatlens.operators import enrichment as E
+from flatlens.operators import lifespans as L
 from flatlens.plans import crawl_table, page_stages
 from flatlens.sources import pages as PG
 from flatlens.sources import tables
@@ -163,3 +166,19 @@ def crawl_listings(spark: SparkSession, folder: str) -> DataFrame:
 def market_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How each district's prices moved from crawl to crawl."""
     return crawl_table.market_trend(crawl_listings(spark, folder), _crawls(spark, folder))
+
+
+def listing_lifespans(spark: SparkSession, folder: str) -> DataFrame:
+    """How long every listing stayed on the market, how its price moved, and whether it is gone."""
+    crawls, selected = _crawls(spark, folder), _selected(spark, folder)
+    complete = L.complete_crawls(_pages(spark, folder), crawls, selected, page_stages.page_items(spark, folder))
+    listings = ingest_listings(spark, folder, fetch_details=False)
+    return L.listing_lifespans(listings, crawls, L.crawls_followed_up(crawls, complete))
+
+
+def complex_register(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One agreed profile per residential complex, written as a table and read back."""
+    listings = _listings(spark, folder).select("row_no", "listing_id", "listing_url", *P.FACT_COLUMNS, "detail_fetched")
+    enriched = E.enrich_missing_facts(listings, page_stages.url_details(spark, folder))
+    typed = C.normalize_text_nulls(C.null_out_of_range(enriched))
+    return S.materialize(complexes.complex_register(typed), out or S.work_path(spark, "complexes"))

@@ -15,6 +15,7 @@ from flatlens.operators import features as FE
 from flatlens.operators import market as M
 from flatlens.operators import reshape as R
 from flatlens.operators import statistics as ST
+from flatlens.operators.comparables import comparable_listings as most_similar
 from flatlens.operators.valuation import expected_prices
 from flatlens.plans.cleaning import cleaned_listings
 
@@ -285,3 +286,8 @@ def sample_rows(spark: SparkSession, folder: str, size: int = 1500, seed: int =
 def listing_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """What each cleaned listing should cost by its size, place and building, and how far it is off."""
     return expected_prices(_clean(spark, folder)).select("row_no", "price_kzt", "expected_price", "price_ratio")
+
+
+def comparable_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar flats on offer for each cleaned listing, as evidence for a fair price."""
+    return most_similar(_clean(spark, folder))

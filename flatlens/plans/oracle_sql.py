@@ -727,3 +727,14 @@ SCATTER_POINTS_SQL = over_cleaned(
 DEDUP_DETAIL_ATTEMPTS_STREAM_SQL = (
     "SELECT DISTINCT attempt_id, listing_url, attempt_no, fetched_at, http_status, error FROM detail_attempts"
 )
+
+COMPARABLE_LISTINGS_SQL = over_cleaned("""
+WITH pairs AS (
+  SELECT a.row_no, b.row_no AS comparable_row_no, round(abs(a.area_m2 - b.area_m2), 2) AS area_gap,
+    abs(a.build_year - b.build_year) AS years, a.price_per_m2 / nullif(b.price_per_m2, 0) AS price_ratio
+  FROM cleaned a JOIN cleaned b ON a.district IS NOT DISTINCT FROM b.district AND a.rooms IS NOT DISTINCT FROM b.rooms
+    AND a.is_newbuild IS NOT DISTINCT FROM b.is_newbuild AND a.row_no <> b.row_no)
+SELECT row_no, CAST(row_number() OVER w AS INTEGER) AS position, comparable_row_no, area_gap, price_ratio FROM pairs
+WINDOW w AS (PARTITION BY row_no ORDER BY area_gap, years NULLS LAST, comparable_row_no)
+QUALIFY row_number() OVER w <= 5
+""")

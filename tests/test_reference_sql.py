@@ -57,6 +57,7 @@ CASES = {
     "histogram_iqr": (MJ.histogram_iqr, O.HISTOGRAM_IQR_SQL),
     "histogram_density_by_segment": (MJ.histogram_density_by_segment, O.HISTOGRAM_DENSITY_BY_SEGMENT_SQL),
     "scatter_points": (MJ.scatter_points, O.SCATTER_POINTS_SQL),
+    "comparable_listings": (MJ.comparable_listings, O.COMPARABLE_LISTINGS_SQL),
     "dedup_detail_attempts_stream": (SJ.dedup_detail_attempts_stream, O.DEDUP_DETAIL_ATTEMPTS_STREAM_SQL),
 }
 

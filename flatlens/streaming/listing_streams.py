@@ -7,7 +7,7 @@ stops, so a stopped and resumed run equals one uninterrupted run.
 
 Repeated deliveries are removed with ``dropDuplicates`` on the natural key; no watermark
 is used because late rows, however late, must still count. The state is the set of keys
-seen, kept in the checkpoint's state store.
+seen. It grows with them, so it is kept on disk (RocksDB), and each run saves only what changed.
 """
 
 from __future__ import annotations
@@ -48,6 +48,14 @@ CARD_STREAM_COLUMNS = ("page_id", "card_no", "listing_id", "title", "price_text"
 ATTEMPT_COLUMNS = ("attempt_id", "listing_url", "attempt_no", "fetched_at", "http_status", "error")
 
 
+#: Where new streams keep their state, unless the session names a provider. A resumed stream keeps its own.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def stream_source(spark: SparkSession, path: str) -> str:
     """A file-source path: a folder as is; a single file as a glob matching only itself."""
     p = path.rstrip("/")
@@ -60,19 +68,20 @@ def _read(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
     return spark.readStream.schema(schema).parquet(stream_source(spark, source))
 
 
-def _run(df: DataFrame, sink: str, checkpoint: str, name: str) -> None:
-    writer = df.writeStream.format("parquet")
-    if name:
-        writer = writer.queryName(name)
-    q = (
-        writer.option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(sink)
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+def _run(df: DataFrame, sink: str, checkpoint: str) -> None:
+    conf = df.sparkSession.conf
+    ours = {key: value for key, value in STATE_ON_DISK.items() if conf.get(key, None) is None}
+    for key, value in ours.items():
+        conf.set(key, value)
+    try:  # a started stream has its own copy of the settings
+        query = (
+            df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(availableNow=True).start(sink)
+        )
+    finally:
+        for key in ours:
+            conf.unset(key)
+    query.awaitTermination()
 
 
 def run_card_stream(spark: SparkSession, pages_source: str, sink: str, checkpoint: str,
@@ -85,7 +94,7 @@ def run_card_stream(spark: SparkSession, pages_source: str, sink: str, checkpoin
     ok = (~F.col("newbuild_only")) & (F.col("http_status") == 200) & F.col("html").isNotNull()
     fresh = pages.where(ok).select("page_id", "html").dropDuplicates(["page_id"])
     cards = PG.extract_cards(fresh, origin).select(*CARD_STREAM_COLUMNS)
-    _run(cards, sink, checkpoint, None)
+    _run(cards, sink, checkpoint)
     return spark.read.schema(cards.schema).parquet(sink)
 
 
@@ -94,7 +103,7 @@ def run_attempt_dedup_stream(spark: SparkSession, attempts_source: str, sink: st
     """Append each newly seen attempt once, however often or late it is delivered."""
     attempts = _read(spark, attempts_source, DETAIL_ATTEMPTS_SCHEMA)
     unique = attempts.dropDuplicates(["attempt_id"])
-    _run(unique, sink, checkpoint, None)
+    _run(unique, sink, checkpoint)
     return spark.read.schema(DETAIL_ATTEMPTS_SCHEMA).parquet(sink)
 
 
@@ -126,5 +135,5 @@ def run_fact_stream(spark: SparkSession, attempts_source: str, sink: str, checkp
     keep = ("attempt_id", "listing_url", "attempt_no", "fetched_at", "succeeded")
     parts = PG.extract_detail_parts(meta, keep)
     facts = E.detail_facts(parts, prof, keep)
-    _run(facts.select(*ATTEMPT_FACTS_SCHEMA.fieldNames()), sink, checkpoint, None)
+    _run(facts.select(*ATTEMPT_FACTS_SCHEMA.fieldNames()), sink, checkpoint)
     return spark.read.schema(ATTEMPT_FACTS_SCHEMA).parquet(sink)

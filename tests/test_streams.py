@@ -30,6 +30,9 @@ def test_attempt_stream_resume_equals_single_run(spark, sf0001, tmp_path):
     expected = attempts.dropDuplicates(["attempt_id"]).count()
     assert out.count() == expected == again.count()
     assert out.select("attempt_id").distinct().count() == expected
+    with open(os.path.join(ck, "offsets", "0")) as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert all(spark.conf.get(key, None) is None for key in LS.STATE_ON_DISK)  # the session is left as it was
 
 
 def test_enrichment_resume_equals_batch(spark, sf0001, tmp_path):

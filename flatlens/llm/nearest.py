@@ -103,7 +103,7 @@ def search(tree: KdTree, ids: np.ndarray, vectors: np.ndarray, points: np.ndarra
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", count: int = 10,
-            confidence: float = 0.9, sample_rows: int = 20_000, cell_rows: int = 8_192, seed: int = 11) -> DataFrame:
+            confidence: float = 0.95, sample_rows: int = 20_000, cell_rows: int = 8_192, seed: int = 11) -> DataFrame:
     """(query_id, rank, vec_id, score): about the nearest ``count`` vectors of every query.
 
     The score is the Euclidean distance in double precision; ties go to the smaller id. A query

@@ -5,7 +5,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from flatlens.sources import pages as PG
+from flatlens.sources import html_dom, pages as PG
 
 # A made-up page of one card.
 CARD = ("<div class='a-card' data-id='{0}'><a class='a-card__title' href='/{0}'>t</a><div class='a-card__price'>{0}</div>"
@@ -36,3 +36,13 @@ def assert_bounded(run, page, rows_per_page, **columns):
 def test_result_pages_of_a_large_batch_are_read_a_few_at_a_time():
     assert_bounded(PG._page_item_batches(""), CARD, 2, newbuild_only=False)
     assert_bounded(PG._cards_batches(""), CARD, 1)
+
+
+def test_a_parsed_page_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        assert html_dom.card_ids(html_dom.parse(CARD.format(7) * 500)) == ["7"] * 500
+        assert gc.collect() < 100
+    finally:
+        gc.enable()

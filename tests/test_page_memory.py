@@ -7,9 +7,11 @@ import pyarrow as pa
 
 from flatlens.sources import html_dom, pages as PG
 
-# A made-up page of one card.
+# Made-up pages of one card, one id and one fact.
 CARD = ("<div class='a-card' data-id='{0}'><a class='a-card__title' href='/{0}'>t</a><div class='a-card__price'>{0}</div>"
         "<div class='a-card__text-preview'>" + "text " * 400 + "</div></div>")
+FACT = ("<div class='offer__info-item'><div class='offer__info-title'>Year {0}</div><div class='offer__info-value'>"
+        + "2019 " * 400 + "</div></div>")
 
 
 def peak_and_rows(run, page, count, **columns):
@@ -46,3 +48,7 @@ def test_a_parsed_page_is_freed_without_the_garbage_collector():
         assert gc.collect() < 100
     finally:
         gc.enable()
+
+
+def test_detail_pages_of_a_large_batch_are_read_a_few_at_a_time():
+    assert_bounded(PG._detail_batches(["page_id"]), FACT, 1)
